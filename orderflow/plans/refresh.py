@@ -257,6 +257,12 @@ def _first_slice(rows: DataFrame, cursor: str, hours: int) -> DataFrame:
     return rows.where(F.col(cursor) < F.lit(end))
 
 
+REFRESH_WAREHOUSE_SQL = EXTRACT_NEW_ORDERS_SQL.replace(
+    "SELECT o.order_id, o.user_id, o.product_id, o.ordered_at, o.status FROM order_rows o, m",
+    "SELECT order_id, user_id, product_id, ordered_at FROM valid_orders UNION ALL "
+    "SELECT o.order_id, o.user_id, o.product_id, o.ordered_at FROM order_rows o, m")
+
+
 def refresh_warehouse(orders: DataFrame, completions: DataFrame, existing_lines: DataFrame | None,
                       store: LakeStore, warehouse: Warehouse, emitted_at_ms: int) -> DataFrame:
     """One refresh cycle; returns the warehouse orders table after it."""
