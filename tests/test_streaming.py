@@ -55,7 +55,8 @@ def test_late_tolerant_window_sums_append(spark, scratch):
     q = sp.start_late_tolerant_window_sums(_pair_stream(spark, src), sink, os.path.join(scratch, "ck"),
                                            {"availableNow": True})
     q.awaitTermination()
-    got = sorted((r.window_start.second, r.key, r.total) for r in spark.read.parquet(sink).collect())
+    got = sorted((int((r.window_start - T0).total_seconds()), r.key, r.total)
+                 for r in spark.read.parquet(sink).collect())
     assert got == [(0, "7", 3), (0, "8", 1), (10, "7", 1), (20, "7", 1)]
 
 
@@ -68,7 +69,7 @@ def test_accumulating_updates_and_restart(spark, scratch):
     _write_batches(spark, os.path.join(src, "later"), rows[3:], schemas.PAIR_EVENTS)
     sp.start_accumulating_window_updates(_pair_stream(spark, src), sink, ck, {"availableNow": True}).awaitTermination()
     latest = sv.read_latest(spark, sink, ["window_start", "key"]).collect()
-    got = {(r.window_start.second, r.key): r.events for r in latest}
+    got = {(int((r.window_start - T0).total_seconds()), r.key): r.events for r in latest}
     # 5 s windows.  With no lateness allowed, (5, '7') and (6, '7') arrive after the
     # watermark passed their window and are dropped; the restart kept the running count.
     assert got == {(0, "7"): 1, (5, "7"): 1, (10, "7"): 1, (0, "8"): 1, (25, "7"): 1, (60, "8"): 2}
