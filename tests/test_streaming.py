@@ -111,7 +111,8 @@ def test_product_view_counts_per_batch(spark, scratch):
     batches = [[_msg("productview", 0, 1, 1, "[1, 42]"), _msg("productview", 0, 1, 1, "[1, 42]"),
                 _msg("productview", 0, 2, 2, "[1, 42]"), _msg("productview", 1, 1, 3, "[2,7]")],
                [_msg("productview", 0, 3, 12, "[3, 42]")],
-               [_msg("productview", 0, 4, 21, v) for v in ["oops", "[1]", "[1, 2, 3]", '[1, "x"]', "[1, null]"]]
+               [_msg("productview", 0, 4 + i, 21, v)
+                for i, v in enumerate(["oops", "[1]", "[1, 2, 3]", '[1, "x"]', "[1, null]"])]
                + [_msg("productview", 0, 9, 22, None)]]
     src = os.path.join(scratch, "src")
     _write_batches(spark, src, batches, schema)
