@@ -238,9 +238,26 @@ def order_view_orphans(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_VIEWERS_RSD = 0.01
-
-
-def approx_distinct_viewers_per_product(messages: DataFrame, rsd: float = DISTINCT_VIEWERS_RSD) -> DataFrame:
-    """Per product, an estimate of its distinct viewers from a mergeable HLL++ sketch."""
-    return (product_views(messages).groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate")))
+# Below this estimate a product's viewers are counted exactly: one register
+# collision of the sketch is already more than a few percent of a small count.
+EXACT_BELOW = 10_000
+
+
+def approx_distinct_viewers_per_product(messages: DataFrame, rsd: float = DISTINCT_VIEWERS_RSD,
+                                        exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per product, an estimate of its distinct viewers.
+
+    Each product gets a mergeable HLL++ sketch (partial sketches are merged
+    after the shuffle, so the hot product costs no more than others).
+    Products whose estimate is under ``exact_below`` are then counted
+    exactly by a two-phase distinct aggregation over their (product, user)
+    pairs only, which bounds that work by the small products' viewers.
+    """
+    views = product_views(messages).select("product_id", "user_id")
+    sketched = views.groupBy("product_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("_est"))
+    small = sketched.where(F.col("_est") < exact_below).select("product_id")
+    exact = (join_dimension(views, small, "product_id", "left_semi")
+             .distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_exact")))
+    return (sketched.join(exact, "product_id", "left")
+                    .select("product_id", F.coalesce("_exact", "_est").cast("double").alias("viewers_estimate")))
