@@ -28,9 +28,9 @@ _RECORD_SCHEMA = "record_id STRING, emitted_at STRING, payload STRING, _extra ST
 # Doubled quotes escape a quote inside a quoted field.
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_ORDER_PAYLOAD = ("order_id BIGINT, user_id BIGINT, product_id BIGINT, orderedAt STRING, "
-                  "status STRING, _corrupt STRING")
-_COMPLETION_PAYLOAD = "order_id BIGINT, completedAt STRING, status STRING, _corrupt STRING"
+# Both payload kinds in one schema, so a mixed set of lines is parsed once per line.
+_ANY_PAYLOAD = ("order_id BIGINT, user_id BIGINT, product_id BIGINT, orderedAt STRING, completedAt STRING, "
+                "status STRING, _corrupt STRING")
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 # An ISO-8601 date and time with seconds, optional fraction and a zone designator.
@@ -52,74 +52,58 @@ def is_header(value) -> Column:
     return value == F.lit(HEADER)
 
 
-def parse_record(value) -> Column:
-    """Split one CSV record line into struct<record_id, emitted_at bigint, payload, fields_ok>."""
-    rec = F.from_csv(value, _RECORD_SCHEMA, _CSV_OPTIONS)
-    return F.struct(
-        rec["record_id"].alias("record_id"),
-        rec["emitted_at"].try_cast("long").alias("emitted_at"),
-        rec["payload"].alias("payload"),
-        (rec["payload"].isNotNull() & rec["_extra"].isNull()).alias("fields_ok"),
-    )
+def split_record(value) -> Column:
+    """The CSV fields of one record line as struct<record_id, emitted_at, payload, _extra> (text).
 
+    Select it into its own column and read the fields in a later projection
+    (``record_fields``), so the line is split once.
+    """
+    return F.from_csv(value, _RECORD_SCHEMA, _CSV_OPTIONS)
 
-def parse_instant(text) -> Column:
-    """An ISO-8601 instant text as a timestamp; null unless it has a date, a time and a zone."""
-    return F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
 
+def record_fields(rec) -> list[Column]:
+    """record_id, emitted_at (bigint), payload and fields_ok of a ``split_record`` column."""
+    return [rec["record_id"].alias("record_id"),
+            rec["emitted_at"].try_cast("long").alias("emitted_at"),
+            rec["payload"].alias("payload"),
+            (rec["payload"].isNotNull() & rec["_extra"].isNull()).alias("fields_ok")]
 
-def _is_object_text(payload) -> Column:
-    return payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
 
+def payload_json(payload) -> Column:
+    """The payload parsed once by key name, with the fields of both tables.
+
+    A payload that is not valid JSON, or has a wrongly typed id, sets
+    ``_corrupt``; missing keys stay null.
+    """
+    return F.from_json(payload, _ANY_PAYLOAD, _JSON_OPTIONS)
 
-def parse_order_payload(payload) -> Column:
-    """struct<order_id, user_id, product_id, ordered_at, status, problem> of an order payload.
 
-    ``problem`` is null for a valid record, else a short reason.
+def payload_problem(table, payload, j, instant) -> Column:
+    """Null for a valid record, else a short reason.
+
+    ``j`` is the parsed payload (``payload_json``) and ``instant`` the parsed
+    cursor time of the record's table (orderedAt or completedAt).
     """
-    j = F.from_json(payload, _ORDER_PAYLOAD, _JSON_OPTIONS)
-    ordered_at = parse_instant(j["orderedAt"])
-    problem = (
-        F.when(payload.isNull(), F.lit("missing_payload"))
-        .when(~_is_object_text(payload) | j.isNull(), F.lit("not_json_object"))
-        .when(j["_corrupt"].isNotNull() & j["orderedAt"].isNull()
-              & j["order_id"].isNull() & j["user_id"].isNull() & j["product_id"].isNull(),
-              F.lit("malformed_json"))
-        .when(j["order_id"].isNull(), F.lit("bad_order_id"))
-        .when(j["user_id"].isNull(), F.lit("bad_user_id"))
-        .when(j["product_id"].isNull(), F.lit("bad_product_id"))
-        .when(j["_corrupt"].isNotNull(), F.lit("malformed_json"))
-        .when(ordered_at.isNull(), F.lit("bad_ordered_at"))
-    )
-    return F.struct(
-        j["order_id"].alias("order_id"),
-        j["user_id"].alias("user_id"),
-        j["product_id"].alias("product_id"),
-        ordered_at.alias("ordered_at"),
-        j["status"].alias("status"),
-        problem.alias("problem"),
-    )
+    is_orders = table == F.lit(ORDERS_TABLE)
+    truncated = j["_corrupt"].isNotNull() & j["order_id"].isNull() & j["user_id"].isNull() \
+        & j["product_id"].isNull() & j["orderedAt"].isNull() & j["completedAt"].isNull()
+    return (F.when(payload.isNull(), F.lit("missing_payload"))
+             .when(~_is_object_text(payload) | j.isNull(), F.lit("not_json_object"))
+             .when(truncated, F.lit("malformed_json"))
+             .when(j["order_id"].isNull(), F.lit("bad_order_id"))
+             .when(is_orders & j["user_id"].isNull(), F.lit("bad_user_id"))
+             .when(is_orders & j["product_id"].isNull(), F.lit("bad_product_id"))
+             .when(j["_corrupt"].isNotNull(), F.lit("malformed_json"))
+             .when(instant.isNull(), F.when(is_orders, F.lit("bad_ordered_at")).otherwise(F.lit("bad_completed_at"))))
 
 
-def parse_completion_payload(payload) -> Column:
-    """struct<order_id, completed_at, status, problem> of a completion payload."""
-    j = F.from_json(payload, _COMPLETION_PAYLOAD, _JSON_OPTIONS)
-    completed_at = parse_instant(j["completedAt"])
-    problem = (
-        F.when(payload.isNull(), F.lit("missing_payload"))
-        .when(~_is_object_text(payload) | j.isNull(), F.lit("not_json_object"))
-        .when(j["_corrupt"].isNotNull() & j["order_id"].isNull() & j["completedAt"].isNull(),
-              F.lit("malformed_json"))
-        .when(j["order_id"].isNull(), F.lit("bad_order_id"))
-        .when(j["_corrupt"].isNotNull(), F.lit("malformed_json"))
-        .when(completed_at.isNull(), F.lit("bad_completed_at"))
-    )
-    return F.struct(
-        j["order_id"].alias("order_id"),
-        completed_at.alias("completed_at"),
-        j["status"].alias("status"),
-        problem.alias("problem"),
-    )
+def parse_instant(text) -> Column:
+    """An ISO-8601 instant text as a timestamp; null unless it has a date, a time and a zone."""
+    return F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
+
+
+def _is_object_text(payload) -> Column:
+    return payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
 
 
 def format_instant(ts) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.partitioning import spread
+
 PRODUCT_VIEW_TOPIC = "productview"
 ORDER_VIEW_TOPIC = "orderview"
 
@@ -59,7 +61,7 @@ def decoded_messages(messages: DataFrame, topic: str | None = None) -> DataFrame
     if topic is not None:
         m = m.where(F.col("topic") == topic)
     m = distinct_messages(m.select("topic", "partition", "offset", "timestamp", "value"))
-    d = m.select("topic", "partition", "offset", "timestamp",
+    d = spread(m).select("topic", "partition", "offset", "timestamp",
                  decode_view_value(F.col("value")).alias("v"))
     return d.where(F.col("v").isNotNull()).select(
         "topic", "partition", "offset", "timestamp",

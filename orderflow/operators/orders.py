@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.ordering import seeded_md5
-from orderflow.operators.joins import join_dimension, key_flag
+from orderflow.operators.joins import dimension_keys, key_flag
 from orderflow.operators.keys import assign_sequential_ids
 
 OPEN_STATUS = "0"
@@ -33,12 +33,20 @@ def _ts_lit(now) -> Column:
 def flag_unknown(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true where ``fact.key`` is null or not a ``dim.dim_key``.
 
-    The distinct keys of ``fact`` are tested against ``dim`` first; only the
-    (usually few) unknown keys are joined back to the full fact rows.
+    A dimension whose key count fits a broadcast is broadcast, so the large
+    side is never shuffled (and a hot key never lands in one task).  A larger
+    dimension is tested against the fact's distinct keys (a partial aggregate
+    that collapses hot keys before the shuffle); only the unknown keys are
+    joined back.
     """
-    keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
-    unknown = keys.join(dim.select(F.col(dim_key).alias(key)), key, "left_anti")
-    flagged = join_dimension(fact, unknown.withColumn(flag, F.lit(True)), key, "left")
+    keys, small = dimension_keys(dim, dim_key, key)
+    if small:
+        known = F.broadcast(keys.distinct().withColumn("_known", F.lit(True)))
+        flagged = fact.join(known, key, "left")
+        return flagged.withColumn(flag, F.coalesce(~F.col("_known"), F.lit(True))).drop("_known")
+    fact_keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = fact_keys.join(keys, key, "left_anti").withColumn(flag, F.lit(True))
+    flagged = fact.join(unknown, key, "left")
     return flagged.withColumn(flag, F.coalesce(F.col(flag), F.col(key).isNull()))
 
 

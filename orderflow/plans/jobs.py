@@ -358,6 +358,11 @@ def run_extract_new_completions(spark, data_dir):
     return rf.extract_new_completions(t.completion_rows, t.lake_lines)
 
 
+def run_cursor_missed_rows(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rf.cursor_missed_rows(t.order_rows, t.completion_rows, t.lake_lines)
+
+
 def run_export_envelope(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS):
     return rf.export_envelope(_t(spark, data_dir).order_rows, emitted_at_ms)
 

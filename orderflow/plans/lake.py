@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.envelope import (
-    COMPLETIONS_TABLE, ORDERS_TABLE, file_batch_id, file_table_name, is_header,
-    parse_completion_payload, parse_order_payload, parse_record,
+    COMPLETIONS_TABLE, ORDERS_TABLE, file_batch_id, file_table_name, is_header, parse_instant,
+    payload_json, payload_problem, record_fields, split_record,
 )
 from orderflow.functions.text import split_field, quoted_value, value_after_colon
+from orderflow.operators.partitioning import spread
 
 # DuckDB statements of the lake parse, shared by the statements below.  A
 # record's payload is field 3 of the CSV line; '' + '""' unquoting is exact for
@@ -61,36 +62,56 @@ valid_completions AS (
 """
 
 
-def lake_records(lines: DataFrame) -> DataFrame:
-    """Every non-header line of an orders or completions file, parsed and checked.
+_RECORD_COLUMNS = ["file_name", "line_no", "batch_id", "table_name", "value", "record_id", "emitted_at",
+                   "payload", "order_id", "user_id", "product_id", "ordered_at", "completed_at", "status",
+                   "problem"]
+
+
+def lake_records(lines: DataFrame, headers: bool = False,
+                 tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE)) -> DataFrame:
+    """Record lines of the lake files of ``tables``, parsed and checked.
 
     Columns: file_name, line_no, batch_id, table_name, value, record_id,
-    emitted_at, payload, the order fields (order_id, user_id, product_id,
-    ordered_at), completed_at, status and ``problem`` (null when valid).
+    emitted_at, payload, order_id, user_id, product_id, ordered_at,
+    completed_at, status and ``problem`` (null when valid).  With ``headers``
+    the header lines and files of other tables are kept too, flagged by
+    ``is_header`` (headers have no problem; other tables' records do).
+
+    The CSV split and the JSON parse each run once per line, in their own
+    projections.  The checked rows come out of a one-row generator, so that
+    filters on the results (``problem IS NULL``) stay above the parse instead
+    of being pushed down and re-evaluating it.
     """
-    rec = (lines.where(~is_header(F.col("value")))
-                .select("file_name", "line_no", "value",
-                        file_batch_id(F.col("file_name")).alias("batch_id"),
-                        file_table_name(F.col("file_name")).alias("table_name"),
-                        parse_record(F.col("value")).alias("r"))
-                .where(F.col("table_name").isin(ORDERS_TABLE, COMPLETIONS_TABLE)))
+    table = file_table_name(F.col("file_name"))
+    base = lines.select("file_name", "line_no", "value", is_header(F.col("value")).alias("is_header"),
+                        table.alias("table_name"))
+    if not headers:
+        base = base.where(~F.col("is_header") & F.col("table_name").isin(*tables))
+    csv = spread(base).select("*", F.when(~F.col("is_header"), split_record(F.col("value"))).alias("r"))
+    rec = csv.select("file_name", "line_no", "value", "is_header", "table_name",
+                     file_batch_id(F.col("file_name")).alias("batch_id"), *record_fields(F.col("r")))
+    known = F.col("table_name").isin(ORDERS_TABLE, COMPLETIONS_TABLE)
+    parsed = rec.select("*", F.when(known & ~F.col("is_header"), payload_json(F.col("payload"))).alias("j"))
     is_orders = F.col("table_name") == ORDERS_TABLE
-    o = F.when(is_orders, parse_order_payload(F.col("r.payload")))
-    c = F.when(~is_orders, parse_completion_payload(F.col("r.payload")))
-    parsed = rec.select("file_name", "line_no", "batch_id", "table_name", "value",
-                        F.col("r.record_id").alias("record_id"), F.col("r.emitted_at").alias("emitted_at"),
-                        F.col("r.payload").alias("payload"), F.col("r.fields_ok").alias("fields_ok"),
-                        o.alias("o"), c.alias("c"))
-    problem = (F.when(F.col("batch_id").isNull(), F.lit("bad_file_name"))
+    typed = parsed.select(
+        "*",
+        F.when(is_orders, parse_instant(F.col("j.orderedAt"))).alias("ordered_at"),
+        F.when(~is_orders, parse_instant(F.col("j.completedAt"))).alias("completed_at"))
+    instant = F.coalesce(F.col("ordered_at"), F.col("completed_at"))
+    problem = (F.when(F.col("is_header"), F.lit(None).cast("string"))
+                .when(~known, F.lit("unknown_table"))
+                .when(F.col("batch_id").isNull(), F.lit("bad_file_name"))
                 .when(~F.col("fields_ok"), F.lit("bad_csv_record"))
-                .otherwise(F.coalesce(F.col("o.problem"), F.col("c.problem"))))
-    return parsed.select(
+                .otherwise(payload_problem(F.col("table_name"), F.col("payload"), F.col("j"), instant)))
+    row = F.struct(
         "file_name", "line_no", "batch_id", "table_name", "value", "record_id", "emitted_at", "payload",
-        F.coalesce(F.col("o.order_id"), F.col("c.order_id")).alias("order_id"),
-        F.col("o.user_id").alias("user_id"), F.col("o.product_id").alias("product_id"),
-        F.col("o.ordered_at").alias("ordered_at"), F.col("c.completed_at").alias("completed_at"),
-        F.coalesce(F.col("o.status"), F.col("c.status")).alias("status"),
-        problem.alias("problem"))
+        F.col("j.order_id").alias("order_id"),
+        F.when(is_orders, F.col("j.user_id")).alias("user_id"),
+        F.when(is_orders, F.col("j.product_id")).alias("product_id"),
+        "ordered_at", "completed_at", F.col("j.status").alias("status"),
+        problem.alias("problem"), "is_header")
+    out = typed.select(F.inline(F.array(row)))
+    return out if headers else out.drop("is_header")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -100,7 +121,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 def valid_order_records(lines: DataFrame) -> DataFrame:
     """Valid order records with their file, line, batch and emit time."""
-    r = _parsed(lines)
+    r = lines if "problem" in lines.columns else lake_records(lines, tables=(ORDERS_TABLE,))
     return (r.where((F.col("table_name") == ORDERS_TABLE) & F.col("problem").isNull())
              .select("file_name", "line_no", "batch_id", "emitted_at", "order_id", "user_id",
                      "product_id", "ordered_at", "status"))
@@ -108,7 +129,7 @@ def valid_order_records(lines: DataFrame) -> DataFrame:
 
 def valid_completion_records(lines: DataFrame) -> DataFrame:
     """Valid completion records with their file, line, batch and emit time."""
-    r = _parsed(lines)
+    r = lines if "problem" in lines.columns else lake_records(lines, tables=(COMPLETIONS_TABLE,))
     return (r.where((F.col("table_name") == COMPLETIONS_TABLE) & F.col("problem").isNull())
              .select("file_name", "line_no", "batch_id", "emitted_at", "order_id", "completed_at", "status"))
 
@@ -129,14 +150,12 @@ WHERE value <> '"_airbyte_ab_id",_airbyte_emitted_at,_airbyte_data'
 
 def parse_lake_envelopes(lines: DataFrame) -> DataFrame:
     """Every non-header line as an envelope: batch, table, record id, emit time, payload text."""
-    return (lines.where(~is_header(F.col("value")))
-                 .select("file_name", "line_no",
-                         file_batch_id(F.col("file_name")).alias("batch_id"),
-                         file_table_name(F.col("file_name")).alias("table_name"),
-                         parse_record(F.col("value")).alias("r"))
-                 .select("file_name", "line_no", "batch_id", "table_name",
-                         F.col("r.record_id").alias("record_id"), F.col("r.emitted_at").alias("emitted_at"),
-                         F.col("r.payload").alias("payload")))
+    split = (spread(lines.where(~is_header(F.col("value"))))
+             .select("file_name", "line_no", split_record(F.col("value")).alias("r")))
+    return split.select("file_name", "line_no",
+                        file_batch_id(F.col("file_name")).alias("batch_id"),
+                        file_table_name(F.col("file_name")).alias("table_name"),
+                        *record_fields(F.col("r"))[:3])
 
 
 # ---------------------------------------------------------------- warehouse tables
@@ -195,18 +214,20 @@ GROUP BY l.file_name
 
 
 def lake_file_inventory(lines: DataFrame) -> DataFrame:
-    """Per lake file: batch number, table, lines, header lines, records and valid records."""
-    r = lake_records(lines).select("file_name", "line_no", (F.col("problem").isNull()).alias("_valid"))
-    all_lines = lines.select("file_name", "line_no", is_header(F.col("value")).alias("_header"))
-    joined = all_lines.join(r, ["file_name", "line_no"], "left")
-    return (joined.groupBy("file_name")
-                  .agg(F.count(F.lit(1)).alias("lines"),
-                       F.count_if(F.col("_header")).alias("header_lines"),
-                       F.count_if(~F.col("_header")).alias("records"),
-                       F.count_if(F.coalesce(F.col("_valid"), F.lit(False))).alias("valid_records"))
-                  .select("file_name", file_batch_id(F.col("file_name")).alias("batch_id"),
-                          file_table_name(F.col("file_name")).alias("table_name"),
-                          "lines", "header_lines", "records", "valid_records"))
+    """Per lake file: batch number, table, lines, header lines, records and valid records.
+
+    One pass over the lines: each line is flagged as header, record or valid
+    record and the flags are counted per file.
+    """
+    r = lake_records(lines, headers=True)
+    return (r.groupBy("file_name")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.count_if(F.col("is_header")).alias("header_lines"),
+                  F.count_if(~F.col("is_header")).alias("records"),
+                  F.count_if(~F.col("is_header") & F.col("problem").isNull()).alias("valid_records"))
+             .select("file_name", file_batch_id(F.col("file_name")).alias("batch_id"),
+                     file_table_name(F.col("file_name")).alias("table_name"),
+                     "lines", "header_lines", "records", "valid_records"))
 
 
 NEXT_BATCH_ID_SQL = r"""

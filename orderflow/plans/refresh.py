@@ -23,7 +23,6 @@ from orderflow.functions.envelope import (
     COMPLETIONS_TABLE, HEADER, ORDERS_TABLE, completion_payload_json, order_payload_json,
     record_line, record_uuid,
 )
-from orderflow.operators.joins import join_dimension
 from orderflow.operators.keys import assign_sequential_ids
 from orderflow.plans import lake as lk
 
@@ -87,7 +86,7 @@ def _incremental(source: DataFrame, cursor: str, landed: DataFrame, landed_curso
 
     The cursor maximum is read first and applied as a literal, so the filter
     reaches the Parquet scan; the ids landed exactly at the maximum (a small
-    set) are removed with a size-checked anti join.
+    set) are removed with an anti join that adaptive execution broadcasts.
     """
     m = _scalar(landed.agg(F.max(landed_cursor)))
     rows = source.where(F.col(cursor).isNotNull())
@@ -98,7 +97,7 @@ def _incremental(source: DataFrame, cursor: str, landed: DataFrame, landed_curso
     after = rows.where(F.col(cursor) > F.lit(m))
     at = rows.where(F.col(cursor) == F.lit(m))
     landed_at = landed.where(F.col(landed_cursor) == F.lit(m)).select("order_id").distinct()
-    return after.unionByName(join_dimension(at, landed_at, "order_id", "left_anti"))
+    return after.unionByName(at.join(landed_at, "order_id", "left_anti"))
 
 
 EXTRACT_NEW_ORDERS_SQL = lk.LAKE_RECORDS_SQL + """,
@@ -134,6 +133,39 @@ def extract_new_completions(completions: DataFrame, lake_lines: DataFrame, until
                         "completed_at", landed, "completed_at", until)
 
 
+CURSOR_MISSED_ROWS_SQL = lk.LAKE_RECORDS_SQL + """,
+mo AS (SELECT max(ordered_at) AS m FROM valid_orders),
+mc AS (SELECT max(completed_at) AS m FROM valid_completions)
+SELECT 'orders' AS table_name, o.order_id, o.ordered_at AS cursor_at FROM order_rows o, mo
+WHERE o.ordered_at IS NOT NULL AND o.ordered_at <= mo.m
+  AND NOT EXISTS (SELECT 1 FROM valid_orders v WHERE v.order_id = o.order_id)
+UNION ALL
+SELECT 'completed_orders', c.order_id, c.completed_at FROM completion_rows c, mc
+WHERE c.completed_at IS NOT NULL AND c.completed_at <= mc.m
+  AND NOT EXISTS (SELECT 1 FROM valid_completions v WHERE v.order_id = c.order_id)
+"""
+
+
+def cursor_missed_rows(orders: DataFrame, completions: DataFrame, lake_lines: DataFrame) -> DataFrame:
+    """Source rows the time cursor can no longer extract: committed late, never landed.
+
+    A row whose cursor time is at or before the landed maximum but whose id
+    has no valid landed record was committed after the batch that covered its
+    time.  Incremental extraction skips it for good; this lists what a repair
+    extract has to land.  Columns: table_name, order_id, cursor_at.
+    """
+    records = lk.lake_records(lake_lines).where(F.col("problem").isNull()).persist()
+    parts = []
+    for table, src, cursor in [(ORDERS_TABLE, orders, "ordered_at"), (COMPLETIONS_TABLE, completions, "completed_at")]:
+        landed = records.where(F.col("table_name") == table)
+        m = _scalar(landed.agg(F.max(cursor)))
+        rows = src.where(F.col(cursor).isNotNull())
+        rows = rows.where(F.col(cursor) <= F.lit(m)) if m is not None else rows.where(F.lit(False))
+        missed = rows.join(landed.select("order_id").distinct(), "order_id", "left_anti")
+        parts.append(missed.select(F.lit(table).alias("table_name"), "order_id", F.col(cursor).alias("cursor_at")))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- envelopes and landing
 
 def export_envelope(orders: DataFrame, emitted_at_ms: int) -> DataFrame:
