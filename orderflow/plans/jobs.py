@@ -289,7 +289,8 @@ def run_lake_rejects(spark, data_dir, out_dir: str | None = None):
 def run_lake_pending_orders(spark, data_dir, out_dir: str | None = None):
     """Clean both lake tables into the warehouse, then answer from the warehouse tables."""
     w = rf.Warehouse(spark, out_dir or work_dir(spark, "warehouse"))
-    w.rebuild(_t(spark, data_dir).lake_lines)
+    lines = _t(spark, data_dir).lake_lines
+    w.rebuild(lines, quarantine=w.path("quarantine"))
     return lk.lake_pending_orders(w.orders(), w.completions())
 
 

@@ -212,7 +212,14 @@ def land_next_batch(orders: DataFrame, lake_lines: DataFrame, emitted_at_ms: int
 # ---------------------------------------------------------------- warehouse
 
 class Warehouse:
-    """The two warehouse tables, stored as Parquet and registered for SQL."""
+    """The two warehouse tables, stored as Parquet and registered for SQL.
+
+    Each table keeps one folder per lake batch (``batch_id=<n>``) and is read
+    recursively, so its columns are exactly the typed warehouse columns.
+    Lake batches never change once landed, so after a full build a refresh
+    only writes the new batch's folder; rewriting a batch's folder makes a
+    retried batch replace itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str, files: int = 5,
                  orders_table: str = "warehouse_orders", completions_table: str = "warehouse_completed_orders"):
@@ -225,22 +232,56 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def replace(self, name: str, df: DataFrame, schema) -> None:
-        """Rewrite table ``name`` in ``files`` files and (re)register it with its typed schema."""
-        path = self.path(name)
-        df.repartition(self.files).write.mode("overwrite").parquet(path)
+    def exists(self) -> bool:
+        return all(_exists(self.spark, os.path.join(self.path(n), "_built"))
+                   for n in (self.orders_table, self.completions_table))
+
+    def _register(self, name: str, schema) -> None:
         # Dropping an external table keeps its files; re-creating it points the
         # name at this warehouse's folder and clears cached file listings.
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        self.spark.catalog.createTable(name, path=self.path(name), source="parquet", schema=schema,
+                                       recursiveFileLookup="true")
 
-    def rebuild(self, lake_lines: DataFrame, quarantine: str | None = None) -> None:
-        """Replace both tables from the whole lake; write rejects apart when a folder is given."""
-        self.replace(self.orders_table, lk.clean_lake_orders(lake_lines), schemas.WAREHOUSE_ORDERS)
-        self.replace(self.completions_table, lk.clean_lake_completions(lake_lines),
-                     schemas.WAREHOUSE_COMPLETIONS)
+    def replace(self, name: str, df: DataFrame, schema) -> None:
+        """Rewrite table ``name`` in ``files`` files and (re)register it with its typed schema."""
+        df.select(*schema.fieldNames()).repartition(self.files).write.mode("overwrite") \
+            .parquet(os.path.join(self.path(name), "batch_id=all"))
+        self._mark_built(name)
+        self._register(name, schema)
+
+    def _mark_built(self, name: str) -> None:
+        self.spark.createDataFrame([(1,)], "built int").write.mode("overwrite").parquet(
+            os.path.join(self.path(name), "_built"))
+
+    def _write_batches(self, name: str, rows: DataFrame, schema, batch_id: int | None) -> None:
+        cols = schema.fieldNames()
+        if batch_id is None:
+            (rows.select(*cols, "batch_id").repartition(self.files, "batch_id").write.mode("overwrite")
+                 .partitionBy("batch_id").parquet(self.path(name)))
+            self._mark_built(name)
+        else:
+            (rows.select(*cols).coalesce(self.files).write.mode("overwrite")
+                 .parquet(os.path.join(self.path(name), f"batch_id={int(batch_id)}")))
+        self._register(name, schema)
+
+    def rebuild(self, lake_lines: DataFrame, quarantine: str | None = None, batch_id: int | None = None) -> None:
+        """Build both tables from ``lake_lines``: the whole lake, or only batch ``batch_id``.
+
+        Invalid records go to ``quarantine`` (per batch) when a folder is given.
+        """
+        records = lake_lines if "problem" in lake_lines.columns else lk.lake_records(lake_lines)
+        records = records.persist()
+        valid = records.where(F.col("problem").isNull())
+        orders = valid.where(F.col("table_name") == ORDERS_TABLE)
+        done = valid.where(F.col("table_name") == COMPLETIONS_TABLE)
+        self._write_batches(self.orders_table, orders, schemas.WAREHOUSE_ORDERS, batch_id)
+        self._write_batches(self.completions_table, done, schemas.WAREHOUSE_COMPLETIONS, batch_id)
         if quarantine:
-            lk.lake_rejects(lake_lines).write.mode("overwrite").parquet(quarantine)
+            bad = lk.lake_rejects(records)
+            target = quarantine if batch_id is None else os.path.join(quarantine, f"batch_id={int(batch_id)}")
+            bad.write.mode("overwrite").parquet(target)
+        records.unpersist()
 
     def orders(self) -> DataFrame:
         return self.spark.table(self.orders_table)
@@ -254,15 +295,19 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
                   slice_hours: int | None = None) -> dict:
     """Run one extract, land and rebuild cycle; return what was landed.
 
-    With ``slice_hours`` each table lands only rows of the next time slice
-    (slices aligned to UTC midnight) that holds an unlanded row.
+    The warehouse is built from the whole lake once; after that the landed
+    cursor is read from the typed warehouse tables and only the new batch is
+    parsed and written.  With ``slice_hours`` each table lands only rows of
+    the next time slice (slices aligned to UTC midnight) holding an unlanded row.
     """
     lines = lake_lines_of(existing_lines, store)
-    batch = _scalar(lk.next_batch_id(lines))
-    # The lake is parsed once per cycle; extraction and the rebuild reuse it.
-    records = lk.lake_records(lines).persist()
-    new_orders = extract_new_orders(orders, records)
-    new_done = extract_new_completions(completions, records)
+    if not warehouse.exists():
+        warehouse.rebuild(lines)
+    batch = _scalar(lk.next_batch_id(lines.select("file_name")))
+    new_orders = _incremental(orders.select("order_id", "user_id", "product_id", "ordered_at", "status"),
+                              "ordered_at", warehouse.orders(), "ordered_at")
+    new_done = _incremental(completions.select("order_id", "completed_at", "status"),
+                            "completed_at", warehouse.completions(), "completed_at")
     if slice_hours:
         new_orders = _first_slice(new_orders, "ordered_at", slice_hours)
         new_done = _first_slice(new_done, "completed_at", slice_hours)
@@ -270,9 +315,8 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     done_lines = batch_file_lines(export_completion_envelope(new_done, emitted_at_ms), batch, COMPLETIONS_TABLE)
     store.write_batch(batch, order_lines.unionByName(done_lines))
     landed = store.spark.read.parquet(store.batch_path(batch))
+    warehouse.rebuild(landed, batch_id=batch)
     counts = {r["file_name"]: r["n"] for r in landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    warehouse.rebuild(records.unionByName(lk.lake_records(landed)))
-    records.unpersist()
     return {"batch_id": batch, "order_records": counts.get(f"{batch}_{ORDERS_TABLE}.csv", 1) - 1,
             "completion_records": counts.get(f"{batch}_{COMPLETIONS_TABLE}.csv", 1) - 1}
 
