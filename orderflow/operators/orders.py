@@ -23,11 +23,8 @@ DONE_STATUS = "1"
 
 
 def _ts_lit(now) -> Column:
-    if isinstance(now, Column):
-        return now
-    if isinstance(now, str):
-        return F.lit(now).cast("timestamp")
-    return F.lit(now).cast("timestamp")
+    """``now`` as a timestamp column: a column as is, or a datetime or text literal."""
+    return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
 
 def flag_unknown(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:

@@ -62,11 +62,6 @@ valid_completions AS (
 """
 
 
-_RECORD_COLUMNS = ["file_name", "line_no", "batch_id", "table_name", "value", "record_id", "emitted_at",
-                   "payload", "order_id", "user_id", "product_id", "ordered_at", "completed_at", "status",
-                   "problem"]
-
-
 def lake_records(lines: DataFrame, headers: bool = False,
                  tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE)) -> DataFrame:
     """Record lines of the lake files of ``tables``, parsed and checked.
