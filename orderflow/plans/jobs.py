@@ -396,11 +396,11 @@ def run_catch_up_refresh(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS,
 
 
 def run_merge_order_state(spark, data_dir, out_dir: str | None = None):
-    """Merge the lake's records into an order-state table and return its published view."""
-    out = out_dir or work_dir(spark, "order-state")
-    path = os.path.join(out, "state")
-    state = spark.read.parquet(path) if rf._exists(spark, path) else None
-    merged = rf.merge_order_state(state, rf.order_state_updates(_t(spark, data_dir).lake_lines))
-    version = os.path.join(out, "state_next")
-    merged.write.mode("overwrite").parquet(version)
-    return rf.order_state_view(spark.read.parquet(version))
+    """Merge the lake's records into the order-state table and return its published view.
+
+    Rerunning with the same ``out_dir`` merges into the previous version,
+    which changes nothing for the same lake.
+    """
+    store = rf.OrderStateStore(spark, os.path.join(out_dir or work_dir(spark, "order-state"), "state"))
+    merged = store.merge(rf.order_state_updates(_t(spark, data_dir).lake_lines))
+    return rf.order_state_view(merged)

@@ -403,6 +403,47 @@ def merge_order_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
     return merged.select("order_id", "_v.*", "completed_at")
 
 
+class OrderStateStore:
+    """The keyed order-state table as immutable versions ``v=<n>`` under ``root``.
+
+    A merge reads the newest complete version and writes the next one, so a
+    failed merge leaves the previous version in place and readers never see
+    a half-written table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        out = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, f"v={versions[-1]}"))
+
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Merge ``updates`` into the newest version, write it as the next version and return it."""
+        versions = self._versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        merged = merge_order_state(self.latest(), updates)
+        target = os.path.join(self.root, f"v={nxt}")
+        merged.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
+
 def order_state_view(state: DataFrame) -> DataFrame:
     """The published state: one row per order that has an order record."""
     return (state.where(F.col("rec_batch_id").isNotNull())

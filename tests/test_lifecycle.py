@@ -120,3 +120,14 @@ def test_merge_order_state_incremental_equals_all_at_once(spark):
     assert sorted(rf.order_state_view(s3).collect()) == sorted(whole.collect())
     by_id = {r.order_id: r for r in whole.collect()}
     assert 77 not in by_id and by_id[3].is_completed and not by_id[1].is_completed
+
+
+def test_order_state_store_rerun_changes_nothing(spark, scratch):
+    o = _orders(spark)
+    lines = rf.batch_file_lines(rf.export_envelope(o, 10), 1, "orders")
+    store = rf.OrderStateStore(spark, os.path.join(scratch, "state"))
+    first = sorted(rf.order_state_view(store.merge(rf.order_state_updates(lines))).collect())
+    second = sorted(rf.order_state_view(store.merge(rf.order_state_updates(lines))).collect())
+    # order 4 has no order time, so its landed record is invalid and it has no state row
+    assert first == second and len(first) == 5
+    assert store._versions() == [1, 2]
