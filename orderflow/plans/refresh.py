@@ -244,9 +244,8 @@ class Warehouse:
                                        recursiveFileLookup="true")
 
     def replace(self, name: str, df: DataFrame, schema) -> None:
-        """Rewrite table ``name`` in ``files`` files and (re)register it with its typed schema."""
-        df.select(*schema.fieldNames()).repartition(self.files).write.mode("overwrite") \
-            .parquet(os.path.join(self.path(name), "batch_id=all"))
+        """Rewrite the whole table ``name`` in ``files`` files and (re)register it with its typed schema."""
+        df.select(*schema.fieldNames()).repartition(self.files).write.mode("overwrite").parquet(self.path(name))
         self._mark_built(name)
         self._register(name, schema)
 
