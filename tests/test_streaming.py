@@ -144,3 +144,26 @@ def test_frequent_items_merge_bounds(spark):
     true = {17: 3000, 5: 400}
     for item, c in true.items():
         assert c - n / (k + 1) <= est.get(item, 0) <= c
+
+
+def test_product_view_counts_restart_neither_loses_nor_repeats(spark, scratch):
+    schema = T.StructType(schemas.VIEW_MESSAGES.fields + [T.StructField("arrival", T.TimestampType())])
+    batches = [[_msg("productview", 0, i, 10 * b + 1, "[1, 42]") for i in range(b * 10, b * 10 + 3)]
+               for b in range(3)]
+    src = os.path.join(scratch, "src")
+    _write_batches(spark, src, batches[:2], schema)
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        sv.start_product_view_counts(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                     {"availableNow": True}, arrival_col="arrival").awaitTermination()
+
+    run()
+    _write_batches(spark, os.path.join(src, "later"), batches[2:], schema)
+    run()
+    run()
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    assert got.select("batch_id").distinct().count() == 3
+    rows = sorted((int((r.batch_start - T0).total_seconds()), r.view_count) for r in got.collect())
+    assert rows == [(0, 3), (10, 3), (20, 3)]
