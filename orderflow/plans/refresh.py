@@ -291,45 +291,60 @@ class Warehouse:
 
 def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: DataFrame | None,
                   store: LakeStore, warehouse: Warehouse, emitted_at_ms: int,
-                  slice_hours: int | None = None) -> dict:
+                  slice_hours: int | None = None, batch_id: int | None = None) -> dict:
     """Run one extract, land and rebuild cycle; return what was landed.
 
     The warehouse is built from the whole lake once; after that the landed
     cursor is read from the typed warehouse tables and only the new batch is
     parsed and written.  With ``slice_hours`` each table lands only rows of
-    the next time slice (slices aligned to UTC midnight) holding an unlanded row.
+    the next time slice (slices aligned to UTC midnight) holding an unlanded
+    row.  ``batch_id`` skips reading the next batch number from the lake when
+    the caller already knows it.
     """
     lines = lake_lines_of(existing_lines, store)
     if not warehouse.exists():
         warehouse.rebuild(lines)
-    batch = _scalar(lk.next_batch_id(lines.select("file_name")))
+    batch = batch_id if batch_id is not None else _scalar(lk.next_batch_id(lines.select("file_name")))
     new_orders = _incremental(orders.select("order_id", "user_id", "product_id", "ordered_at", "status"),
                               "ordered_at", warehouse.orders(), "ordered_at")
     new_done = _incremental(completions.select("order_id", "completed_at", "status"),
                             "completed_at", warehouse.completions(), "completed_at")
+    orders_empty = done_empty = None
     if slice_hours:
-        new_orders = _first_slice(new_orders, "ordered_at", slice_hours)
-        new_done = _first_slice(new_done, "completed_at", slice_hours)
-    order_lines = batch_file_lines(export_envelope(new_orders, emitted_at_ms), batch, ORDERS_TABLE)
-    done_lines = batch_file_lines(export_completion_envelope(new_done, emitted_at_ms), batch, COMPLETIONS_TABLE)
+        new_orders, orders_empty = _first_slice(new_orders, "ordered_at", slice_hours)
+        new_done, done_empty = _first_slice(new_done, "completed_at", slice_hours)
+    order_lines = _file_lines(new_orders, orders_empty, export_envelope, emitted_at_ms, batch, ORDERS_TABLE)
+    done_lines = _file_lines(new_done, done_empty, export_completion_envelope, emitted_at_ms, batch,
+                             COMPLETIONS_TABLE)
     store.write_batch(batch, order_lines.unionByName(done_lines))
     landed = store.spark.read.parquet(store.batch_path(batch))
     warehouse.rebuild(landed, batch_id=batch)
-    counts = {r["file_name"]: r["n"] for r in landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"batch_id": batch, "order_records": counts.get(f"{batch}_{ORDERS_TABLE}.csv", 1) - 1,
-            "completion_records": counts.get(f"{batch}_{COMPLETIONS_TABLE}.csv", 1) - 1}
+    if orders_empty is None:
+        counts = {r["file_name"]: r["n"]
+                  for r in landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        orders_empty = counts.get(f"{batch}_{ORDERS_TABLE}.csv", 1) <= 1
+        done_empty = counts.get(f"{batch}_{COMPLETIONS_TABLE}.csv", 1) <= 1
+    return {"batch_id": batch, "orders_landed": not orders_empty, "completions_landed": not done_empty}
 
 
-def _first_slice(rows: DataFrame, cursor: str, hours: int) -> DataFrame:
+def _file_lines(rows: DataFrame, empty: bool | None, export, emitted_at_ms: int, batch: int, table: str):
+    if empty:
+        # Only the header: no records, so no ids to assign.
+        return rows.sparkSession.createDataFrame([(f"{int(batch)}_{table}.csv", 1, HEADER)], schemas.LAKE_LINES)
+    return batch_file_lines(export(rows, emitted_at_ms), batch, table)
+
+
+def _first_slice(rows: DataFrame, cursor: str, hours: int) -> tuple[DataFrame, bool]:
+    """Rows of the first ``hours``-wide slice (aligned to UTC midnight) holding a row, and whether there are none."""
     first = _scalar(rows.agg(F.min(cursor)))
     if first is None:
-        return rows
+        return rows, True
     if first.tzinfo is None:
         first = first.replace(tzinfo=_dt.timezone.utc)
     seconds = hours * 3600
     start = int(first.timestamp()) // seconds * seconds
     end = _dt.datetime.fromtimestamp(start + seconds, tz=_dt.timezone.utc)
-    return rows.where(F.col(cursor) < F.lit(end))
+    return rows.where(F.col(cursor) < F.lit(end)), False
 
 
 REFRESH_WAREHOUSE_SQL = EXTRACT_NEW_ORDERS_SQL.replace(
@@ -354,11 +369,13 @@ def catch_up_refresh(orders: DataFrame, completions: DataFrame, existing_lines:
     resumes from the last landed batch.  ``max_cycles`` bounds one call.
     """
     cycles = 0
+    batch = None
     while max_cycles is None or cycles < max_cycles:
         landed = refresh_cycle(orders, completions, existing_lines, store, warehouse,
-                               emitted_at_ms + cycles, slice_hours)
+                               emitted_at_ms + cycles, slice_hours, batch)
         cycles += 1
-        if landed["order_records"] == 0 and landed["completion_records"] == 0:
+        batch = landed["batch_id"] + 1
+        if not landed["orders_landed"] and not landed["completions_landed"]:
             break
     return warehouse.orders()
 
