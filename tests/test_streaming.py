@@ -167,3 +167,34 @@ def test_product_view_counts_restart_neither_loses_nor_repeats(spark, scratch):
     assert got.select("batch_id").distinct().count() == 3
     rows = sorted((int((r.batch_start - T0).total_seconds()), r.view_count) for r in got.collect())
     assert rows == [(0, 3), (10, 3), (20, 3)]
+
+
+def test_running_totals_and_summary_survive_restarts(spark, scratch):
+    schema = T.StructType(schemas.VIEW_MESSAGES.fields + [T.StructField("arrival", T.TimestampType())])
+    products = [17, 17, 17, 5, 17, 9, 5, 17, 17, 3, 17, 5]
+    batches = [[_msg("productview", 0, b * 100 + i, 10 * b + i, f"[{i}, {p}]")
+                for i, p in enumerate(products)] for b in range(3)]
+    batches[1].append(batches[1][0])  # a repeated delivery counts once
+    src = os.path.join(scratch, "src")
+    _write_batches(spark, src, batches[:2], schema)
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        sv.start_product_view_totals(stream, os.path.join(scratch, "totals"), os.path.join(scratch, "ck1"),
+                                     {"availableNow": True}).awaitTermination()
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        sv.start_heavy_hitters(stream, os.path.join(scratch, "summary"), os.path.join(scratch, "ck2"),
+                               {"availableNow": True}, k=2).awaitTermination()
+
+    run()
+    _write_batches(spark, os.path.join(src, "later"), batches[2:], schema)
+    run()
+    totals = {r.product_id: r.views for r in sv.read_latest(spark, os.path.join(scratch, "totals"),
+                                                             ["product_id"]).collect()}
+    assert totals == {17: 21, 5: 9, 9: 3, 3: 3}
+    hitters = {r.product_id: r.views_estimate
+               for r in sv.heavy_hitters(spark, os.path.join(scratch, "summary"), support=0.3, error=0.3).collect()}
+    n = 36
+    assert 17 in hitters and 21 - n / 3 <= hitters[17] <= 21
