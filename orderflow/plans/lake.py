@@ -345,7 +345,7 @@ WHERE regexp_matches(file_name, '^\d+_orders\.csv$') AND NOT (value LIKE '_%airb
 
 
 def positional_parse_orders(lines: DataFrame) -> DataFrame:
-    """The original text route: order fields cut from the raw line by position, as text.
+    """The legacy text route: order fields cut from the raw line by position, as text.
 
     Lines where 'airbyte' occurs from the second character on are dropped (the
     header and any data line mentioning it).  Kept for comparison with the
@@ -370,7 +370,7 @@ WHERE regexp_matches(file_name, '^\d+_completed_orders\.csv$') AND NOT (value LI
 
 
 def positional_parse_completions(lines: DataFrame) -> DataFrame:
-    """The original text route for completions: order id and time cut by position, as text."""
+    """The legacy text route for completions: order id and time cut by position, as text."""
     kept = lines.where(F.col("file_name").rlike(r"^\d+_completed_orders\.csv$")
                        & ~(F.locate("airbyte", F.col("value"), 2) > 0))
     v = F.col("value")

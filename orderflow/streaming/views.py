@@ -20,7 +20,7 @@ from orderflow.functions.messages import (
     MESSAGE_KEY, ORDER_VIEW_TOPIC, PRODUCT_VIEW_TOPIC, decode_view_value, value_text,
 )
 
-# The original jobs cut a micro-batch every 10 seconds of processing time.
+# The view jobs cut a micro-batch every 10 seconds of processing time.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 # Repeated deliveries of one message are dropped within this much event time.
 DEDUP_DELAY = "2 hours"
