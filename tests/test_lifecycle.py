@@ -131,3 +131,18 @@ def test_order_state_store_rerun_changes_nothing(spark, scratch):
     # order 4 has no order time, so its landed record is invalid and it has no state row
     assert first == second and len(first) == 5
     assert store._versions() == [1, 2]
+
+
+def test_cursor_missed_rows_lists_late_commits(spark, scratch):
+    o, c = _orders(spark), _completions(spark)
+    seed = spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES)
+    store = rf.LakeStore(spark, os.path.join(scratch, "lake"))
+    wh = rf.Warehouse(spark, os.path.join(scratch, "wh"), orders_table="m_o", completions_table="m_c")
+    rf.refresh_warehouse(o, c, seed, store, wh, 1).count()
+    lines = rf.lake_lines_of(seed, store)
+    assert rf.cursor_missed_rows(o, c, lines).count() == 0
+    # A completion committed after the refresh, with a time before the landed cursor.
+    late = c.unionByName(spark.createDataFrame([(1, D + dt.timedelta(minutes=30), "1")], schemas.COMPLETIONS))
+    missed = rf.cursor_missed_rows(o, late, lines).collect()
+    assert [(r.table_name, r.order_id) for r in missed] == [("completed_orders", 1)]
+    assert rf.extract_new_completions(late, lines).count() == 0
