@@ -39,6 +39,23 @@ def _decoded(batch: DataFrame, topic: str) -> DataFrame:
     return m.withColumn("_v", decode_view_value(F.col("value")))
 
 
+def write_serving(rows: DataFrame, sink: str, epoch_id: int, serving: dict | None = None) -> None:
+    """Save one micro-batch's rows to the serving table.
+
+    By default (no ``serving``) the rows go to ``sink/batch_id=<epoch>`` as
+    Parquet, replacing what a failed attempt of the same epoch wrote.  With
+    ``serving={"format": ..., **options}`` they are appended through that data
+    source, e.g. ``org.apache.spark.sql.cassandra`` with ``keyspace`` and
+    ``table``; a table keyed by (batch_start, product_id) or
+    (partition, offset) makes a retried epoch overwrite its own rows.
+    """
+    if not serving:
+        rows.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
+        return
+    options = {k: v for k, v in serving.items() if k != "format"}
+    rows.write.format(serving["format"]).options(**options).mode("append").save()
+
+
 def _write_rejects(batch: DataFrame, quarantine: str | None, epoch_id: int) -> None:
     if not quarantine:
         return
@@ -60,7 +77,7 @@ def batch_clock(arrival_col: str | None) -> Column:
 
 def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
                               trigger: dict | None = None, arrival_col: str | None = None,
-                              quarantine: str | None = None) -> StreamingQuery:
+                              quarantine: str | None = None, serving: dict | None = None) -> StreamingQuery:
     """Views per product within each 10-second micro-batch, saved per batch.
 
     Counts restart every batch (no state is carried across batches).  Rows:
@@ -73,7 +90,7 @@ def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
                             F.col("_v.item_id").alias("product_id"))
                    .agg(F.count(F.lit(1)).alias("view_count"))
                    .withColumn("created_at", F.current_timestamp()))
-        counts.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
+        write_serving(counts, sink, epoch_id, serving)
         _write_rejects(batch.where(F.col("topic") == PRODUCT_VIEW_TOPIC), quarantine, epoch_id)
         batch.unpersist()
 
@@ -81,14 +98,14 @@ def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def start_order_view_log(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
-                         quarantine: str | None = None) -> StreamingQuery:
+                         quarantine: str | None = None, serving: dict | None = None) -> StreamingQuery:
     """One row per valid order-status view: partition, offset, order_id, created_at."""
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.dropDuplicates(MESSAGE_KEY).persist()
         v = _decoded(batch, ORDER_VIEW_TOPIC).where(F.col("_v").isNotNull())
         rows = v.select("partition", "offset", F.col("_v.item_id").alias("order_id"),
                         F.current_timestamp().alias("created_at"))
-        rows.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
+        write_serving(rows, sink, epoch_id, serving)
         _write_rejects(batch.where(F.col("topic") == ORDER_VIEW_TOPIC), quarantine, epoch_id)
         batch.unpersist()
 

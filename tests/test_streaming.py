@@ -198,3 +198,18 @@ def test_running_totals_and_summary_survive_restarts(spark, scratch):
                for r in sv.heavy_hitters(spark, os.path.join(scratch, "summary"), support=0.3, error=0.3).collect()}
     n = 36
     assert 17 in hitters and 21 - n / 3 <= hitters[17] <= 21
+
+
+def test_order_view_log_through_a_configured_serving_format(spark, scratch):
+    schema = T.StructType(schemas.VIEW_MESSAGES.fields + [T.StructField("arrival", T.TimestampType())])
+    batches = [[_msg("orderview", 1, 5, 1, "[3, 700]"), _msg("orderview", 1, 6, 2, "[3,700]"),
+                _msg("orderview", 1, 7, 3, "oops")]]
+    src = os.path.join(scratch, "src")
+    _write_batches(spark, src, batches, schema)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = os.path.join(scratch, "served")
+    sv.start_order_view_log(stream, "unused", os.path.join(scratch, "ck"), {"availableNow": True},
+                            serving={"format": "json", "path": out}).awaitTermination()
+    rows = sorted((r["offset"], r["order_id"]) for r in spark.read.json(out).collect())
+    assert rows == [(5, 700), (6, 700)]
