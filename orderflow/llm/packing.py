@@ -47,7 +47,7 @@ class _WordIds(dict):
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = list(set(words).difference(self))
+        new = [word for word in set(words) if word not in self]
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(set(words))
