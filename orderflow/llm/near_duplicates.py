@@ -28,8 +28,8 @@ from orderflow.llm.words import find_words, mix, ngram_hashes, text_bounds
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
 SIMILARITY = 80
-#: Counters for shingle frequencies, and 64-bit words of a document's bitmap.
-COUNTERS, BITMAP_WORDS = 1 << 16, 8
+#: Counters for shingle frequencies.
+COUNTERS = 1 << 16
 #: Tile entries that one task handles.
 SHARD_ENTRIES = 2_000_000
 
@@ -89,7 +89,8 @@ def _describe_sets(docs: DataFrame, doc: str, text: str) -> DataFrame:
         for found in shingle_sets(texts):
             size = len(found)
             scrambled = mix(found + np.uint64(7))
-            bits = np.bincount((scrambled >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) % 2
+            width = max(64, 1 << size.bit_length())
+            bits = np.bincount((scrambled & np.uint64(width - 1)).astype(np.int64), minlength=width) % 2
             count = size - least_shared_alone(size) + 1 if size else 0
             order = np.lexsort((found, rank.value[(found % np.uint64(COUNTERS)).astype(np.int64)]))[:count]
             prints = np.array([found.sum(), scrambled.sum()], dtype=np.uint64).view(np.int64)
@@ -173,16 +174,25 @@ def _distinct_pairs(found: list[np.ndarray]) -> np.ndarray:
     return pairs[np.append(True, np.any(pairs[1:] != pairs[:-1], axis=1))[:len(pairs)]]
 
 
+def _bits_apart(left: bytes, right: bytes) -> int:
+    """Different bits of two bitmaps: at most the number of shingles that only one set has.
+
+    A bit tells whether an odd number of shingles falls on it, so a longer bitmap can be folded
+    to the length of the shorter one.
+    """
+    width = min(len(left), len(right))
+    left, right = (np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, width), axis=0) for bits in (left, right))
+    return int(np.bitwise_count(left ^ right).sum())
+
+
 def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose bitmaps don't rule out enough shared shingles."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
-                           for name in ("bits_a", "bits_b"))
             total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            apart = np.bitwise_count(left ^ right).sum(axis=1)  # at most the shingles that only one set has
-            keep = (total - apart) // 2 >= least_shared(total, 0)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            apart = np.array([_bits_apart(*bits) for bits in zip(batch.column("bits_a").to_pylist(),
+                                                                 batch.column("bits_b").to_pylist())], dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((total - apart) // 2 >= least_shared(total, 0)))
 
     side = lambda x: sets.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "bits_a", "bits_b") \
@@ -191,7 +201,8 @@ def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs that are similar, found by intersecting their whole sets."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    # Stored first, so that Spark knows its size and shuffles no texts while it is small.
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "candidates")
     wanted = docs.join(named, "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
     store = materialize(annotate(wanted, "text", "shingles", ("binary", pa.binary()),
                                  lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary()), ["doc"]), "shingles")
