@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from orderflow.llm.frames import materialize
 from orderflow.llm.words import ngram_hashes, pieces, text_bounds, utf8
 
-#: Text bytes whose keys are compared by one task, and symbols that are indexed at once.
-SHARD_BYTES, INDEX_SYMBOLS = 32 << 20, 1 << 20
+#: Text bytes whose keys are compared by one task, and windows that are looked up at once.
+SHARD_BYTES, LOOKUP_WINDOWS = 64 << 20, 1 << 21
 
 _ID = ["doc", "print"]
 
@@ -32,13 +32,15 @@ class Scheme(NamedTuple):
 
     `symbols` gives all symbols of some texts and the number of each symbol's text. `owners`
     takes the concatenated stretches, their bounds and their smallest owners, and returns for
-    every position the smallest owner of the window that starts there.
+    every position the smallest owner of the window that starts there. It gets about
+    `index_symbols` symbols at a time.
     """
 
     symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     length: int
     gram: int
     owners: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+    index_symbols: int
 
 
 def _runs(symbols: np.ndarray, text: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,13 +160,15 @@ def _covered(stretches: DataFrame, scheme: Scheme) -> DataFrame:
         out = []
         by_kind = np.argsort(kind, kind="stable")
         kind_at = np.searchsorted(kind[by_kind], np.arange(len(chosen) + 1))
-        for a, b in _index_parts(keys[chosen], sizes[chosen]):
+        for a, b in _index_parts(keys[chosen], sizes[chosen], scheme.index_symbols):
             part = chosen[a:b]
             bounds = np.append(0, np.cumsum(sizes[part]))
             joined = np.concatenate([symbols[s:s + n] for s, n in zip(starts[part], sizes[part])])
             owners = scheme.owners(joined, bounds, docs[part], scheme.length)
             rows = by_kind[kind_at[a]:kind_at[b]]
-            out.append(_earlier(rows, kind[rows] - a, bounds, owners, docs, first, scheme.length))
+            step = max(1, LOOKUP_WINDOWS // int(sizes[part].max()))
+            out += [_earlier(r, kind[r] - a, bounds, owners, docs, first, scheme.length)
+                    for r in (rows[i:i + step] for i in range(0, len(rows), step))]
         row, begin, end = (np.concatenate(column) for column in zip(*out))
         order = np.lexsort((begin, prints[row], docs[row]))
         row, begin, end = row[order], begin[order], end[order]
@@ -188,13 +192,13 @@ def _stretch_hashes(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray)
     return hashes
 
 
-def _index_parts(keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut sorted stretches into parts of about INDEX_SYMBOLS; a key's stretches stay together."""
+def _index_parts(keys: np.ndarray, sizes: np.ndarray, symbols: int) -> Iterator[tuple[int, int]]:
+    """Cut sorted stretches into parts of about `symbols`; a key's stretches stay together."""
     total, first, begin = np.cumsum(sizes), _starts(keys), 0
     ends = np.append(first[1:], len(keys))
     done = 0
     for end in ends.tolist():
-        if total[end - 1] - done >= INDEX_SYMBOLS or end == len(keys):
+        if total[end - 1] - done >= symbols or end == len(keys):
             yield begin, end
             begin, done = end, total[end - 1]
 

@@ -17,6 +17,8 @@ from orderflow.llm.words import find_words
 
 #: Shortest passage that is removed, in words.
 PASSAGE_WORDS = 13
+#: Words of one automaton, which takes about 500 bytes for each.
+INDEX_WORDS = 1 << 17
 
 
 class SuffixAutomaton:
@@ -123,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame, *, doc: str = "doc_id", text: str
         kept = [word for word, gone in zip(words, covered.tolist()) if not gone] if edges else words
         return {"n_words": len(words), "removed": [{"start": a, "end": b} for a, b in edges], "kept": b" ".join(kept).decode()}
 
-    return remove_repeats(docs, doc, text, Scheme(_word_hashes, length, min(5, length), _owners), finish, [
+    return remove_repeats(docs, doc, text, Scheme(_word_hashes, length, min(5, length), _owners, INDEX_WORDS), finish, [
         ("n_words", "bigint", pa.int64()), ("removed", "array<struct<start: bigint, end: bigint>>", pa.list_(span)),
         ("kept", "string", pa.string())])
 

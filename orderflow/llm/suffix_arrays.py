@@ -18,6 +18,8 @@ from orderflow.llm.passages import Scheme, remove_repeats
 
 #: Shortest string that is removed, in bytes.
 STRING_BYTES = 50
+#: Bytes of one suffix array.
+INDEX_BYTES = 1 << 20
 
 
 def _smaller_suffixes(text: np.ndarray) -> np.ndarray:
@@ -175,7 +177,7 @@ def remove_repeated_strings(docs: DataFrame, *, doc: str = "doc_id", text: str =
         return {"n_bytes": len(value), "removed": [{"start": a, "end": b} for a, b in edges],
                 "kept": b"".join([*kept, value[at:]])}
 
-    return remove_repeats(docs, doc, text, Scheme(_bytes, length, max(1, length // 2), _owners), finish, [
+    return remove_repeats(docs, doc, text, Scheme(_bytes, length, max(1, length // 2), _owners, INDEX_BYTES), finish, [
         ("n_bytes", "bigint", pa.int64()), ("removed", "array<struct<start: bigint, end: bigint>>", pa.list_(span)),
         ("kept", "binary", pa.binary())])
 
