@@ -16,12 +16,13 @@ ORDER_VIEW_TOPIC = "orderview"
 # The identity of a message within the stream; repeated deliveries share it.
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-_ARRAY_TEXT = r"^[ \t\r\n]*\[[\s\S]*\][ \t\r\n]*$"
+_INTEGER = r"[ \t\r\n]*(-?(?:0|[1-9][0-9]*))[ \t\r\n]*"
+_PAIR = rf"\A[ \t\r\n]*\[{_INTEGER},{_INTEGER}\][ \t\r\n]*\z"
 
 
 def value_text(value) -> Column:
-    """The message value decoded as UTF-8 text; null stays null."""
-    return F.decode(value, "UTF-8")
+    """The message value as UTF-8 text, invalid bytes as U+FFFD; null stays null."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def decode_view_value(value) -> Column:
@@ -32,11 +33,8 @@ def decode_view_value(value) -> Column:
     ``[1,42]`` decode alike.
     """
     text = value_text(value)
-    arr = F.from_json(text, "array<bigint>")
-    first = F.get(arr, 0)
-    second = F.get(arr, 1)
-    ok = (text.rlike(_ARRAY_TEXT) & (F.size(arr) == 2) & first.isNotNull() & second.isNotNull())
-    return F.when(F.coalesce(ok, F.lit(False)),
+    first, second = (F.regexp_extract(text, _PAIR, i).try_cast("bigint") for i in (1, 2))
+    return F.when(first.isNotNull() & second.isNotNull(),
                   F.struct(first.alias("user_id"), second.alias("item_id")))
 
 

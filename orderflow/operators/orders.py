@@ -213,7 +213,7 @@ FROM ok
 """
 
 # Clock used by the registered intake job, so that reruns give the same rows.
-INTAKE_CLOCK = _dt.datetime(2026, 4, 1, 0, 0, 0)
+INTAKE_CLOCK = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
 
 def append_orders(requests: DataFrame, orders: DataFrame, members: DataFrame,
@@ -222,8 +222,8 @@ def append_orders(requests: DataFrame, orders: DataFrame, members: DataFrame,
 
     A request is accepted when its user and product exist.  ``ordered_at``
     defaults to ``now``; ids continue after the largest existing order id in
-    the order of (ordered_at, request_id).  ``already_taken`` holds request ids
-    appended by an earlier run; those are skipped so a rerun adds nothing twice.
+    the order of (ordered_at, request_id).  ``already_taken`` holds the rows
+    appended by earlier runs: their requests are skipped and their ids not reused.
     """
     req = _distinct_requests(requests)
     if already_taken is not None:
@@ -233,7 +233,10 @@ def append_orders(requests: DataFrame, orders: DataFrame, members: DataFrame,
                     & ~F.col("_unknown_user") & ~F.col("_unknown_product"))
              .select("request_id", "user_id", "product_id",
                      F.coalesce(F.col("requested_at"), _ts_lit(now)).alias("ordered_at")))
-    start = orders.agg(F.max("order_id")).first()[0] or 0
+    used = orders.select("order_id")
+    if already_taken is not None:
+        used = used.unionAll(already_taken.select("order_id"))
+    start = used.agg(F.max("order_id")).first()[0] or 0
     numbered = assign_sequential_ids(ok, ["ordered_at", "request_id"], "order_id", start=int(start))
     return numbered.select("request_id", "order_id", "user_id", "product_id", "ordered_at",
                            F.lit(OPEN_STATUS).alias("status"))

@@ -25,7 +25,7 @@ from orderflow.sources.tables import ShopTables
 # (2026-04-01T00:00:00Z), so that their results are repeatable.
 DEFAULT_EMIT_MS = 1775001600000
 # Clock of the registered completion job.
-DEFAULT_NOW = _dt.datetime(2026, 4, 1, 0, 0, 0)
+DEFAULT_NOW = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
 
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
@@ -143,6 +143,8 @@ def run_build_catalog(spark, data_dir, seed: int = 42, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "catalog")
     built = catalog.build_catalog(_t(spark, data_dir).catalog_names, seed)
     path = os.path.join(out, "products")
+    if rf._exists(spark, path):
+        built = built.join(spark.read.parquet(path).select("product_id"), "product_id", "left_anti")
     built.write.mode("append").parquet(path)
     result = spark.read.parquet(path)
     catalog.write_catalog_csv(result, os.path.join(out, "product_list_csv"))

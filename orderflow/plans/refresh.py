@@ -137,11 +137,11 @@ CURSOR_MISSED_ROWS_SQL = lk.LAKE_RECORDS_SQL + """,
 mo AS (SELECT max(ordered_at) AS m FROM valid_orders),
 mc AS (SELECT max(completed_at) AS m FROM valid_completions)
 SELECT 'orders' AS table_name, o.order_id, o.ordered_at AS cursor_at FROM order_rows o, mo
-WHERE o.ordered_at IS NOT NULL AND o.ordered_at <= mo.m
+WHERE o.ordered_at IS NOT NULL AND o.ordered_at < mo.m
   AND NOT EXISTS (SELECT 1 FROM valid_orders v WHERE v.order_id = o.order_id)
 UNION ALL
 SELECT 'completed_orders', c.order_id, c.completed_at FROM completion_rows c, mc
-WHERE c.completed_at IS NOT NULL AND c.completed_at <= mc.m
+WHERE c.completed_at IS NOT NULL AND c.completed_at < mc.m
   AND NOT EXISTS (SELECT 1 FROM valid_completions v WHERE v.order_id = c.order_id)
 """
 
@@ -149,7 +149,7 @@ WHERE c.completed_at IS NOT NULL AND c.completed_at <= mc.m
 def cursor_missed_rows(orders: DataFrame, completions: DataFrame, lake_lines: DataFrame) -> DataFrame:
     """Source rows the time cursor can no longer extract: committed late, never landed.
 
-    A row whose cursor time is at or before the landed maximum but whose id
+    A row whose cursor time is before the landed maximum but whose id
     has no valid landed record was committed after the batch that covered its
     time.  Incremental extraction skips it for good; this lists what a repair
     extract has to land.  Columns: table_name, order_id, cursor_at.
@@ -160,7 +160,7 @@ def cursor_missed_rows(orders: DataFrame, completions: DataFrame, lake_lines: Da
         landed = records.where(F.col("table_name") == table)
         m = _scalar(landed.agg(F.max(cursor)))
         rows = src.where(F.col(cursor).isNotNull())
-        rows = rows.where(F.col(cursor) <= F.lit(m)) if m is not None else rows.where(F.lit(False))
+        rows = rows.where(F.col(cursor) < F.lit(m)) if m is not None else rows.where(F.lit(False))
         missed = rows.join(landed.select("order_id").distinct(), "order_id", "left_anti")
         parts.append(missed.select(F.lit(table).alias("table_name"), "order_id", F.col(cursor).alias("cursor_at")))
     return parts[0].unionByName(parts[1])
@@ -339,8 +339,6 @@ def _first_slice(rows: DataFrame, cursor: str, hours: int) -> tuple[DataFrame, b
     first = _scalar(rows.agg(F.min(cursor)))
     if first is None:
         return rows, True
-    if first.tzinfo is None:
-        first = first.replace(tzinfo=_dt.timezone.utc)
     seconds = hours * 3600
     start = int(first.timestamp()) // seconds * seconds
     end = _dt.datetime.fromtimestamp(start + seconds, tz=_dt.timezone.utc)

@@ -22,8 +22,6 @@ from orderflow.functions.messages import (
 
 # The view jobs cut a micro-batch every 10 seconds of processing time.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
-# Repeated deliveries of one message are dropped within this much event time.
-DEDUP_DELAY = "2 hours"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -112,25 +110,25 @@ def start_order_view_log(stream: DataFrame, sink: str, checkpoint: str, trigger:
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def _valid_views(stream: DataFrame, topic: str, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid, de-duplicated messages of ``topic`` with user_id and item_id, watermarked."""
-    s = (stream.where(F.col("topic") == topic)
-               .withWatermark("timestamp", dedup_delay)
-               .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    v = s.withColumn("_v", decode_view_value(F.col("value"))).where(F.col("_v").isNotNull())
-    return v.select("partition", "offset", "timestamp", F.col("_v.user_id").alias("user_id"),
-                    F.col("_v.item_id").alias("item_id"))
+def _without_repeats(stream: DataFrame, repeats: bool) -> DataFrame:
+    """Drop repeated deliveries, however late a message is.
+
+    Every message key then stays in the state store.  Kafka never repeats an
+    offset, so with ``repeats=False`` no state is kept.
+    """
+    return stream.dropDuplicates(MESSAGE_KEY) if repeats else stream
 
 
 def start_product_view_totals(stream: DataFrame, sink: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Running all-time views per product, kept in the state store across restarts.
 
     Each trigger writes the products whose total changed; ``read_latest`` gives
     the current totals.
     """
-    totals = (_valid_views(stream, PRODUCT_VIEW_TOPIC)
-              .groupBy(F.col("item_id").alias("product_id")).agg(F.count(F.lit(1)).alias("views")))
+    views = _without_repeats(stream.where(F.col("topic") == PRODUCT_VIEW_TOPIC), repeats)
+    totals = (views.withColumn("_v", decode_view_value(F.col("value"))).where(F.col("_v").isNotNull())
+              .groupBy(F.col("_v.item_id").alias("product_id")).agg(F.count(F.lit(1)).alias("views")))
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
@@ -168,7 +166,7 @@ def start_tumbling_product_view_counts(stream: DataFrame, sink: str, checkpoint:
 
 def start_views_from_offsets(stream: DataFrame, sink: str, checkpoint: str, topic: str,
                              offsets: dict[int, int] | None = None, latest: dict[int, int] | None = None,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Messages of ``topic`` from a start offset per partition, value as text.
 
     With Kafka the start offsets go to the source (``read_view_stream``);
@@ -183,8 +181,7 @@ def start_views_from_offsets(stream: DataFrame, sink: str, checkpoint: str, topi
             continue
         first = (latest or {}).get(p, -1) + 1 if start == -1 else start
         cond = cond & ~((F.col("partition") == p) & (F.col("offset") < first))
-    rows = (s.where(cond).withWatermark("timestamp", DEDUP_DELAY)
-             .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    rows = (_without_repeats(s.where(cond), repeats)
              .select("partition", "offset", "timestamp", value_text(F.col("value")).alias("value")))
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", sink)
     return _start(writer, checkpoint, trigger)

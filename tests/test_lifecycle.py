@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderflow import schemas
 from orderflow.functions.envelope import HEADER
+from orderflow.functions.messages import decode_view_value
 from orderflow.operators import orders as ops
 from orderflow.operators.keys import assign_sequential_ids
 from orderflow.plans import lake as lk
@@ -26,6 +28,25 @@ def test_sequential_ids_dense_and_in_order(spark):
     assert sorted(again.collect()) == sorted(ids.collect())
 
 
+@pytest.mark.parametrize("partitions", [2, 4, 8])
+def test_sequential_ids_beyond_the_range_sample(spark, scratch, partitions):
+    df = spark.range(0, 400_000, numPartitions=6).select(F.md5(F.col("id").cast("string")).alias("k"), "id")
+    assign_sequential_ids(df, ["k"], "rid", partitions=partitions).write.parquet(f"{scratch}/ids")
+    ids = spark.read.parquet(f"{scratch}/ids")
+    found = ids.agg(F.count("*"), F.count_distinct("rid"), F.min("rid"), F.max("rid")).first()
+    assert tuple(found) == (400_000, 400_000, 1, 400_000)
+    in_order = ids.orderBy("rid").select("k").toPandas()["k"]
+    assert in_order.is_monotonic_increasing
+
+
+def test_view_values_are_strict(spark):
+    # Deliberately malformed values, made up for this test.
+    good, bad = [b"[1, 2]", b" [-1,2]\n"], [b"[1, 2] [3,4]", b"[1,2] x]", b"['1','2']", b"[1,\xff2]", b"[01,2]", b"[1,2,3]", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value binary")
+    decoded = [r[0] for r in rows.select(decode_view_value(F.col("value"))).collect()]
+    assert [tuple(d) for d in decoded[:2]] == [(1, 2), (-1, 2)] and decoded[2:] == [None] * len(bad)
+
+
 def _orders(spark):
     rows = [(1, 10, 100, D, "0"), (2, 10, 101, D + dt.timedelta(hours=1), "1"),
             (3, 11, 999, D + dt.timedelta(hours=13), "0"), (4, 12, 100, None, None),
