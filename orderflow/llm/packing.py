@@ -25,6 +25,8 @@ SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 50_000
 #: Distinct words whose ids a worker remembers.
 CACHED_WORDS = 500_000
+#: Marks that are cut off a word's end before its ids are looked up.
+MARKS = b".,;:!?#$%&*"
 
 _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 _PIECE_DDL = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
@@ -35,7 +37,8 @@ class _WordIds(dict):
     """Ids of space-separated words, as little-endian 32-bit numbers.
 
     The vocabulary's pattern never joins characters across white space, so a text's ids are
-    those of its words in turn.
+    those of its words in turn. It also splits letters from the marks behind them and folds
+    case, so words are kept in lower case and closing marks apart.
     """
 
     def __init__(self, path: str):
@@ -46,15 +49,20 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
+        words = (text if b"<|" in text else text.lower()).split()  # the names of special tokens keep their case
         new = [word for word in set(words) if word not in self]
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(set(words))
         if new:
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
+            stems = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
+            parts = {part for word, stem in stems.items() for part in (stem, word[len(stem):])}
+            plain = [word for word in parts.union(new) if word not in stems and word not in self]
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+            for word, encoding in zip(plain, found):
                 self[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+            for word, stem in stems.items():
+                self[word] = self[stem] + self[word[len(stem):]]
         return b"".join(map(self.__getitem__, words))
 
 
