@@ -6,7 +6,7 @@ must share one of their first shingles, so these deal the documents to tiles. Wi
 sets of similar size are paired. A bitmap per document then bounds the overlap from above, and
 the sorted arrays of the pairs that pass are intersected.
 
-Pairs are made in two rounds. The first links documents to the smallest one of their tile. The
+Pairs are made in two rounds. The first links documents to the most typical one of their tile. The
 second pairs what is still in different groups, so large groups of copies never form all pairs,
 and no link between groups is lost.
 """
@@ -136,7 +136,13 @@ def _tile_pairs(sets: DataFrame, shards: int, all_pairs: bool) -> DataFrame:
                    for name in ("keys", "times", "doc", "size", "root")}
         doc, size, root = (np.repeat(columns[name], columns["times"]) for name in ("doc", "size", "root"))
         keys = columns["keys"]
-        order = np.lexsort((doc, size, keys) if all_pairs else (doc, keys))
+        if all_pairs:
+            order = np.lexsort((doc, size, keys))
+        else:
+            # An original has more entries in large tiles than its edited copies; it goes first.
+            tile, times = np.unique(keys, return_inverse=True, return_counts=True)[1:]
+            member = np.unique(doc, return_inverse=True)[1]
+            order = np.lexsort((doc, -np.bincount(member, weights=times[tile])[member], keys))
         keys, doc, size, root = keys[order], doc[order], size[order], root[order]
         found = [np.zeros((0, 2), dtype=np.int64)]
         if all_pairs:
