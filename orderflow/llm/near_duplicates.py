@@ -31,7 +31,7 @@ SIMILARITY = 80
 #: Counters for shingle frequencies.
 COUNTERS = 1 << 16
 #: Tile entries that one task handles.
-SHARD_ENTRIES = 2_000_000
+SHARD_ENTRIES = 500_000
 
 _SET_FIELDS = [("size", pa.int64()), ("print", pa.int64()), ("print2", pa.int64()), ("bits", pa.binary()), ("first", pa.binary())]
 _SET = pa.struct(_SET_FIELDS)
@@ -157,7 +157,7 @@ def _tile_pairs(sets: DataFrame, shards: int, all_pairs: bool) -> DataFrame:
                 apart = root[live] != root[other]
                 found.append(np.stack([doc[live[apart]], doc[other[apart]]], axis=1))
                 waiting += len(found[-1])
-                if waiting > 4_000_000:
+                if waiting > 1_000_000:
                     found, waiting = [_distinct_pairs(found)], 0
         else:
             hub = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
