@@ -13,7 +13,7 @@ and no link between groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -89,7 +89,7 @@ def _describe_sets(docs: DataFrame, doc: str, text: str) -> DataFrame:
         for found in shingle_sets(texts):
             size = len(found)
             scrambled = mix(found + np.uint64(7))
-            width = max(64, 1 << size.bit_length())
+            width = int(_bitmap_bits(np.array(size)))
             bits = np.bincount((scrambled & np.uint64(width - 1)).astype(np.int64), minlength=width) % 2
             count = size - least_shared_alone(size) + 1 if size else 0
             order = np.lexsort((found, rank.value[(found % np.uint64(COUNTERS)).astype(np.int64)]))[:count]
@@ -107,11 +107,14 @@ def least_shared_alone(size: int) -> int:
     return -(-SIMILARITY * size // 100)
 
 
-def _tile_pairs(sets: DataFrame, shards: int, all_pairs: bool) -> DataFrame:
-    """Distinct pairs (`a` < `b`) of documents that share one of their first shingles and are of similar size.
+def _in_tiles(sets: DataFrame, shards: int, function: Callable[..., pa.Table], ddl: str) -> DataFrame:
+    """Apply `function` to shards of tiles. A tile has all documents with one key in `first`.
 
-    `sets` has `doc`, `size`, `first` and `root`; documents with one root are not paired.
+    It gets the keys of the shard's tile entries, the number of each entry's document, and the
+    documents' `doc`, `size` and `root`, then the joined `bits` where `sets` has them.
     """
+    names = [name for name in ("doc", "size", "root", "bits") if name in sets.columns]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = [np.frombuffer(value, dtype=np.uint64) for value in batch.column("first").to_pylist()]
@@ -120,91 +123,142 @@ def _tile_pairs(sets: DataFrame, shards: int, all_pairs: bool) -> DataFrame:
             shard = (keys >> np.uint64(20)) % np.uint64(shards)
             order = np.argsort(shard, kind="stable")
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            columns = [batch.column(name).to_numpy() for name in ("doc", "size", "root")]
+            numbers = [batch.column(name).to_numpy() for name in names[:3]]
+            bits = batch.column("bits").to_pylist() if "bits" in names else None
             rows = []
             for i in np.flatnonzero(np.diff(bounds)):
                 part = order[bounds[i]:bounds[i + 1]]
                 used, times = np.unique(row[part], return_counts=True)
-                rows.append([int(i), keys[part].tobytes(), times.astype(np.int64).tobytes(), *(c[used].tobytes() for c in columns)])
+                rows.append([int(i), keys[part].tobytes(), times.astype(np.int64).tobytes(), *(c[used].tobytes() for c in numbers),
+                             *([b"".join([bits[j] for j in used])] if bits else [])])
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
-                                                 names=["shard", "keys", "times", "doc", "size", "root"])
-
-    def pair(table: pa.Table) -> pa.Table:
-        columns = {name: np.concatenate([np.frombuffer(v, dtype=np.uint64 if name == "keys" else np.int64)
-                                         for v in table.column(name).to_pylist()])
-                   for name in ("keys", "times", "doc", "size", "root")}
-        doc, size, root = (np.repeat(columns[name], columns["times"]) for name in ("doc", "size", "root"))
-        keys = columns["keys"]
-        if all_pairs:
-            order = np.lexsort((doc, size, keys))
-        else:
-            # An original has more entries in large tiles than its edited copies; it goes first.
-            tile, times = np.unique(keys, return_inverse=True, return_counts=True)[1:]
-            member = np.unique(doc, return_inverse=True)[1]
-            order = np.lexsort((doc, -np.bincount(member, weights=times[tile])[member], keys))
-        keys, doc, size, root = keys[order], doc[order], size[order], root[order]
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        if all_pairs:
-            live, waiting = np.arange(len(keys)), 0
-            for step in range(1, len(keys)):
-                live = live[live + step < len(keys)]
-                other = live + step
-                fits = (keys[live] == keys[other]) & (100 * size[live] >= SIMILARITY * size[other])
-                live, other = live[fits], other[fits]  # sizes only grow from here
-                if not len(live):
-                    break
-                apart = root[live] != root[other]
-                found.append(np.stack([doc[live[apart]], doc[other[apart]]], axis=1))
-                waiting += len(found[-1])
-                if waiting > 1_000_000:
-                    found, waiting = [_distinct_pairs(found)], 0
-        else:
-            hub = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-            hub = np.repeat(hub, np.diff(np.append(hub, len(keys))))
-            small, large = np.minimum(size[hub], size), np.maximum(size[hub], size)
-            fits = (doc[hub] != doc) & (100 * small >= SIMILARITY * large)
-            found.append(np.stack([doc[hub[fits]], doc[fits]], axis=1))
-        pairs = _distinct_pairs(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    dealt = sets.select("doc", "size", "root", "first").mapInArrow(
-        deal, "shard bigint, keys binary, times binary, doc binary, size binary, root binary")
-    return dealt.groupBy("shard").applyInArrow(pair, "a bigint, b bigint").distinct()
-
-
-def _distinct_pairs(found: list[np.ndarray]) -> np.ndarray:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "keys", "times", *names])
+
+    def apply(table: pa.Table) -> pa.Table:
+        keys, times, *columns = (np.frombuffer(b"".join(table.column(name).to_pylist()),
+                                               np.uint64 if name in ("keys", "bits") else np.int64)
+                                 for name in ("keys", "times", *names))
+        return function(keys, np.repeat(np.arange(len(times)), times), *columns)
+
+    dealt = sets.select("first", *names).mapInArrow(
+        deal, ", ".join(["shard bigint", *(f"{name} binary" for name in ("keys", "times", *names))]))
+    return dealt.groupBy("shard").applyInArrow(apply, ddl)
+
+
+def _hub_pairs(keys: np.ndarray, row: np.ndarray, doc: np.ndarray, size: np.ndarray, root: np.ndarray) -> pa.Table:
+    """Pair the most typical document of each tile with the others of similar size."""
+    # An original has more entries in large tiles than its edited copies; it goes first.
+    tile, times = np.unique(keys, return_inverse=True, return_counts=True)[1:]
+    order = np.lexsort((doc[row], -np.bincount(row, weights=times[tile])[row], keys))
+    keys, row = keys[order], row[order]
+    hub = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    hub = row[np.repeat(hub, np.diff(np.append(hub, len(keys))))]
+    fits = (doc[hub] != doc[row]) & (100 * np.minimum(size[hub], size[row]) >= SIMILARITY * np.maximum(size[hub], size[row]))
+    return _distinct_pairs([np.stack([doc[hub[fits]], doc[row[fits]]], axis=1)])
+
+
+def _mixed_tiles(keys: np.ndarray, row: np.ndarray, doc: np.ndarray, size: np.ndarray, root: np.ndarray) -> pa.Table:
+    """Each document's tiles that hold documents of several groups."""
+    order = np.argsort(keys, kind="stable")
+    keys, row = keys[order], row[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    mixed = np.repeat(np.minimum.reduceat(root[row], first) != np.maximum.reduceat(root[row], first),
+                      np.diff(np.append(first, len(keys))))
+    keys, row = keys[mixed], row[mixed]
+    order = np.argsort(row, kind="stable")
+    keys, row = keys[order], row[order]
+    used, at = np.unique(row, return_index=True)
+    return pa.table({"doc": doc[used], "first": pa.array([part.tobytes() for part in np.split(keys, at[1:])][:len(used)], pa.binary())})
+
+
+def _group_pairs(keys: np.ndarray, row: np.ndarray, doc: np.ndarray, size: np.ndarray, root: np.ndarray,
+                 bits: np.ndarray) -> pa.Table:
+    """Pair the documents of a tile that are in different groups, where sizes and bitmaps allow."""
+    order = np.lexsort((doc[row], size[row], keys))
+    keys, row = keys[order], row[order]
+    width = _bitmap_bits(size) // 64
+    at = np.cumsum(width) - width
+    found, live = [np.zeros((0, 2), dtype=np.int64)], np.arange(len(keys))
+    for step in range(1, len(keys)):
+        live = live[live + step < len(keys)]
+        left, right = row[live], row[live + step]
+        fits = (keys[live] == keys[live + step]) & (100 * size[left] >= SIMILARITY * size[right])
+        live = live[fits]  # sizes only grow from here
+        if not len(live):
+            break
+        apart = fits & (root[left] != root[right])
+        left, right = left[apart], right[apart]
+        close = _may_be_similar(bits, at, width, size, left, right)
+        found.append(np.stack([doc[left[close]], doc[right[close]]], axis=1))
+    return _distinct_pairs(found)
+
+
+def _distinct_pairs(found: list[np.ndarray]) -> pa.Table:
     pairs = np.sort(np.concatenate(found), axis=1)
     order = np.lexsort((pairs[:, 1], pairs[:, 0]))
     pairs = pairs[order]
-    return pairs[np.append(True, np.any(pairs[1:] != pairs[:-1], axis=1))[:len(pairs)]]
+    pairs = pairs[np.append(True, np.any(pairs[1:] != pairs[:-1], axis=1))[:len(pairs)]]
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
 
+def _bitmap_bits(size: np.ndarray) -> np.ndarray:
+    """Length of the bitmap of a set: the next power of two, 64 at least."""
+    return np.maximum(64, 1 << np.frexp(size)[1].astype(np.int64))
 
-def _bits_apart(left: bytes, right: bytes) -> int:
-    """Different bits of two bitmaps: at most the number of shingles that only one set has.
 
-    A bit tells whether an odd number of shingles falls on it, so a longer bitmap can be folded
-    to the length of the shorter one.
+def _may_be_similar(bits: np.ndarray, at: np.ndarray, width: np.ndarray, size: np.ndarray,
+                    left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the bitmaps of each pair of sets leave room for enough shared shingles.
+
+    A bit tells whether an odd number of shingles falls on it. So the different bits are at most
+    as many as the shingles that only one set has, and a bitmap of twice the length can be folded.
+    `at` and `width` say where each set's 64-bit words lie in `bits`.
     """
-    width = min(len(left), len(right))
-    left, right = (np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, width), axis=0) for bits in (left, right))
-    return int(np.bitwise_count(left ^ right).sum())
+    narrow = np.minimum(width[left], width[right])
+    apart, live, word = np.zeros(len(left), dtype=np.int64), np.arange(len(left)), 0
+    while len(live := live[narrow[live] > word]):
+        differ = np.zeros(len(live), dtype=np.uint64)
+        for side in (left[live], right[live]):
+            differ ^= bits[at[side] + word]
+            long = np.flatnonzero(width[side] > narrow[live])
+            differ[long] ^= bits[at[side[long]] + narrow[live[long]] + word]
+        apart[live] += np.bitwise_count(differ)
+        word += 1
+    total = size[left] + size[right]
+    return (total - apart) // 2 >= least_shared(total, 0)
 
 
 def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose bitmaps don't rule out enough shared shingles."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            apart = np.array([_bits_apart(*bits) for bits in zip(batch.column("bits_a").to_pylist(),
-                                                                 batch.column("bits_b").to_pylist())], dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array((total - apart) // 2 >= least_shared(total, 0)))
+            size = np.concatenate([batch.column(name).to_numpy() for name in ("size_a", "size_b")])
+            bits = np.frombuffer(b"".join(batch.column("bits_a").to_pylist() + batch.column("bits_b").to_pylist()), np.uint64)
+            width, row = _bitmap_bits(size) // 64, np.arange(batch.num_rows)
+            close = _may_be_similar(bits, np.cumsum(width) - width, width, size, row, row + batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
 
     side = lambda x: sets.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "bits_a", "bits_b") \
         .mapInArrow(check, "a bigint, b bigint")
 
 
+def _shards(sets: DataFrame) -> int:
+    return max(1, ceil((sets.agg(F.sum(F.length("first") / 8)).first()[0] or 0) / SHARD_ENTRIES))
+
+
+def _pairs_between_groups(sets: DataFrame, shards: int) -> DataFrame:
+    """Pairs of documents with different `root` that may be similar.
+
+    Most tiles hold one group only, so bitmaps are sent to the others alone.
+    """
+    mixed = _in_tiles(sets.select("doc", "size", "root", "first"), shards, _mixed_tiles, "doc bigint, first binary")
+    joined = F.aggregate(F.collect_list("first"), F.lit(b""), lambda all_, part: F.concat(all_, part))
+    mixed = materialize(mixed.groupBy("doc").agg(joined.alias("first")), "mixed-tiles")
+    described = mixed.join(sets.select("doc", "size", "root", "bits"), "doc")
+    return _in_tiles(described, _shards(mixed), _group_pairs, "a bigint, b bigint").distinct()
+
+
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs that are similar, found by intersecting their whole sets."""
     # Stored first, so that Spark knows its size and shuffles no texts while it is small.
@@ -239,15 +293,13 @@ def group_near_duplicates(docs: DataFrame, *, doc: str = "doc_id", text: str = "
         F.min("doc").alias("doc"), F.min_by(F.struct("bits", "first"), "doc").alias("of")) \
         .select("doc", "print", "print2", "size", "of.*")
     classes = materialize(classes, "set-classes")
-    entries = classes.agg(F.sum(F.length("first") / 8)).first()[0] or 0
-    shards = max(1, ceil(entries / SHARD_ENTRIES))
-    links, sets = None, classes.withColumn("root", F.col("doc"))
-    for all_pairs in (False, True):
-        pairs = materialize(_bounded(_tile_pairs(sets, shards, all_pairs), classes), "pairs")
-        found = materialize(_linked(pairs, source), "links")
-        links = found if links is None else links.unionAll(found)
-        roots = connected_components(links)
-        sets = classes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    shards = _shards(classes)
+    rooted = lambda links: classes.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left") \
+        .withColumn("root", F.coalesce("root", "doc"))
+    hubs = _in_tiles(classes.select("doc", "size", F.col("doc").alias("root"), "first"), shards, _hub_pairs, "a bigint, b bigint")
+    links = materialize(_linked(materialize(_bounded(hubs.distinct(), classes), "pairs"), source), "links")
+    between = materialize(_pairs_between_groups(materialize(rooted(links), "groups"), shards), "pairs")
+    sets = rooted(links.unionAll(materialize(_linked(between, source), "links")))
     return (every.select("doc", "size", "print", "print2")
             .join(sets.select("print", "print2", "size", "root"), ["print", "print2", "size"], "left")
             .select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
