@@ -235,44 +235,12 @@ def order_view_orphans(messages: DataFrame, orders: DataFrame) -> DataFrame:
     return v.join(unknown, "order_id", "left_semi").select("partition", "offset", "user_id", "order_id")
 
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_VIEWERS_RSD = 0.01
-# Products with at least this many views get a sketch; the rest are counted exactly.
-SKETCH_FROM_VIEWS = 200_000
-# A sketch estimate below this is recounted exactly: one register collision of
-# the sketch is already more than a few percent of a small count.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct_viewers_per_product(messages: DataFrame, method: str = "pairs",
-                                        rsd: float = DISTINCT_VIEWERS_RSD,
-                                        sketch_from: int = SKETCH_FROM_VIEWS,
-                                        exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per product, an estimate of its distinct viewers.
-
-    ``method="pairs"`` (the default) counts exactly with a two-phase distinct
-    aggregation: (product, user) pairs are de-duplicated by a partial
-    aggregate before the shuffle and hash-spread on both columns, so a hot
-    product's viewers are spread over all tasks and no group is held in
-    memory.  One pass over the views, exact, well within any error bound.
-
-    ``method="sketch"``: a cheap per-product view count splits the products.  Products with many
-    views (at most n / ``sketch_from`` of them) get a mergeable HLL++ sketch,
-    whose partial sketches are merged after the shuffle, so a hot product
-    never ships its (product, user) pairs.  All other products, and any whose
-    sketch estimate is under ``exact_below``, are counted exactly by a
-    two-phase distinct aggregation, which never holds a group in memory.
+def approx_distinct_viewers_per_product(messages: DataFrame) -> DataFrame:
+    """Per product, the number of its distinct viewers, without error.
+
+    (product, user) pairs are de-duplicated by a partial aggregate before the
+    shuffle and hash-spread on both columns, so a hot product's viewers are
+    spread over all tasks and no group is held in memory.
     """
-    views = product_views(messages).select("product_id", "user_id")
-    if method == "pairs":
-        pairs = views.select("product_id", "user_id").distinct()
-        return pairs.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("viewers_estimate"))
-    busy = (views.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= sketch_from).select("product_id"))
-    sketched = (views.join(busy, "product_id", "left_semi")
-                .groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est")))
-    sure = sketched.where(F.col("_est") >= exact_below).select("product_id", "_est")
-    exact = (views.join(sure.select("product_id"), "product_id", "left_anti")
-             .distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_est")))
-    return (exact.unionByName(sure)
-                 .select("product_id", F.col("_est").cast("double").alias("viewers_estimate")))
+    pairs = product_views(messages).select("product_id", "user_id").distinct()
+    return pairs.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("viewers_estimate"))
