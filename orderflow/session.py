@@ -59,13 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a folder every executor can reach (HDFS, S3 or
     similar); the jobs keep their work tables and stream checkpoints there.
-    When the setting is absent, as in local tests, a fresh local folder is
-    created and set, so that later calls in the same session agree.
+    When the setting is absent, a local session gets a fresh local folder, which
+    is set so that later calls agree; on a cluster this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="orderflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
