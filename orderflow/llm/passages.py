@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import materialize
-from orderflow.llm.words import ngram_hashes, pieces, text_bounds, utf8
+from orderflow.llm.words import mix, ngram_hashes, pieces, text_bounds, utf8
 
 #: Text bytes whose keys are compared by one task, and windows that are looked up at once.
 SHARD_BYTES, LOOKUP_WINDOWS = 64 << 20, 1 << 21
@@ -90,6 +90,43 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, new)[:len(columns[0])])
 
 
+def _packed(docs: np.ndarray, prints: np.ndarray, parts: int, **values: np.ndarray) -> pa.Table:
+    """Values with the texts they belong to, as one row for each part of the documents.
+
+    A row for each text would be one for each pair of a text and a shard.
+    """
+    part = mix(docs.astype(np.uint64)) % np.uint64(parts)
+    order = np.lexsort((prints, docs, part))
+    docs, prints, part = docs[order], prints[order], part[order]
+    text = _starts(docs, prints)
+    times = np.diff(np.append(text, len(docs)))
+    first = _starts(part[text])
+    ends, bounds = np.append(first[1:], len(text)), np.append(text, len(docs))
+    blobs = lambda column, begin, end: pa.array([column[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())
+    return pa.table({"part": part[text[first]].astype(np.int64), "docs": blobs(docs[text], first, ends),
+                     "prints": blobs(prints[text], first, ends), "times": blobs(times, first, ends),
+                     **{name: blobs(value[order], bounds[first], bounds[ends]) for name, value in values.items()}})
+
+
+def _by_text(packed: DataFrame, **kinds: type) -> DataFrame:
+    """One row per text with all of its values, from the rows of `_packed`."""
+    def merge(table: pa.Table) -> pa.Table:
+        docs, prints, times, *values = _joined(table, docs=np.int64, prints=np.int64, times=np.int64, **kinds)
+        docs, prints = np.repeat(docs, times), np.repeat(prints, times)
+        order = np.lexsort((prints, docs))
+        docs, prints = docs[order], prints[order]
+        text = _starts(docs, prints)
+        cut = list(zip(text, np.append(text[1:], len(docs))))
+        return pa.table({"doc": docs[text], "print": prints[text],
+                         **{name: pa.array([value[order[a:b]].tobytes() for a, b in cut], pa.binary())
+                            for name, value in zip(kinds, values)}})
+
+    return packed.groupBy("part").applyInArrow(merge, ", ".join(["doc bigint, print bigint", *(f"{k} binary" for k in kinds)]))
+
+
+_PACKED_DDL = "part bigint, docs binary, prints binary, times binary"
+
+
 def _shared_keys(source: DataFrame, scheme: Scheme, shards: int) -> DataFrame:
     """For each text, the keys (short form) that it shares with a different text."""
     names = ["shard", "keys", "docs", "prints"]
@@ -125,15 +162,10 @@ def _shared_keys(source: DataFrame, scheme: Scheme, shards: int) -> DataFrame:
                      if len(first) else keys for f in (np.minimum, np.maximum))
         shared = low != high
         keys, text = keys[shared].astype(np.uint64) << np.uint64(32) | np.uint64(shard), text[shared]
-        order = np.argsort(text, kind="stable")
-        keys, text = keys[order], text[order]
-        first = _starts(text)
-        parts = [keys[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(keys)))]
-        return pa.table({"doc": docs[text[first]], "print": prints[text[first]], "keys": pa.array(parts, pa.binary())})
+        return _packed(docs[text], prints[text], shards, keys=keys)
 
     dealt = source.mapInArrow(deal, "shard bigint, keys binary, docs binary, prints binary, times binary")
-    found = dealt.groupBy("shard").applyInArrow(compare, "doc bigint, print bigint, keys binary")
-    return found.groupBy(*_ID).agg(F.collect_list("keys").alias("keys"))
+    return _by_text(dealt.groupBy("shard").applyInArrow(compare, f"{_PACKED_DDL}, keys binary"), keys=np.uint64)
 
 
 def _copies(source: DataFrame) -> DataFrame:
@@ -143,7 +175,7 @@ def _copies(source: DataFrame) -> DataFrame:
     return materialize(texts.join(owners, "md5").where("doc > owner").select(*_ID).distinct(), "copies")
 
 
-def _covered(stretches: DataFrame, scheme: Scheme) -> DataFrame:
+def _covered(stretches: DataFrame, scheme: Scheme, shards: int) -> DataFrame:
     """For each text, some windows (first and end of runs of them) that an earlier document has too."""
     def resolve(table: pa.Table) -> pa.Table:
         width = np.uint8 if table.column("width")[0].as_py() == 1 else np.uint64
@@ -170,15 +202,10 @@ def _covered(stretches: DataFrame, scheme: Scheme) -> DataFrame:
             out += [_earlier(r, kind[r] - a, bounds, owners, docs, first, scheme.length)
                     for r in (rows[i:i + step] for i in range(0, len(rows), step))]
         row, begin, end = (np.concatenate(column) for column in zip(*out))
-        order = np.lexsort((begin, prints[row], docs[row]))
-        row, begin, end = row[order], begin[order], end[order]
-        text = _starts(docs[row], prints[row])
-        cut = list(zip(text, np.append(text[1:], len(row))))
-        return pa.table({"doc": docs[row[text]], "print": prints[row[text]],
-                         "begin": pa.array([begin[a:b].tobytes() for a, b in cut], pa.binary()),
-                         "end": pa.array([end[a:b].tobytes() for a, b in cut], pa.binary())})
+        return _packed(docs[row], prints[row], shards, begin=begin, end=end)
 
-    return stretches.groupBy("shard").applyInArrow(resolve, "doc bigint, print bigint, begin binary, end binary")
+    found = stretches.groupBy("shard").applyInArrow(resolve, f"{_PACKED_DDL}, begin binary, end binary")
+    return _by_text(found, begin=np.int64, end=np.int64)
 
 
 def _stretch_hashes(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -243,7 +270,7 @@ def remove_repeats(docs: DataFrame, doc: str, text: str, scheme: Scheme,
                 keep = np.zeros(len(keys), dtype=bool)
                 for i, known in enumerate(wanted[piece]):
                     a, b = run_bounds[i], run_bounds[i + 1]
-                    keep[a:b] = np.isin(short[a:b], np.frombuffer(b"".join(known), np.uint64))
+                    keep[a:b] = np.isin(short[a:b], np.frombuffer(known, np.uint64))
                 keys, first, owner, sizes = keys[keep], first[keep], owner[keep], end[keep] - first[keep] + scheme.length - 1
                 shard = keys % np.uint64(shards)
                 order = np.argsort(shard, kind="stable")
@@ -260,7 +287,7 @@ def remove_repeats(docs: DataFrame, doc: str, text: str, scheme: Scheme,
 
     stretches = keyed.select(*_ID, "text", "keys").mapInArrow(
         cut, "shard bigint, width bigint, keys binary, docs binary, prints binary, first binary, sizes binary, symbols binary")
-    found = (_covered(stretches, scheme).select(*_ID, F.struct("begin", "end").alias("part"), F.lit(False).alias("copy"))
+    found = (_covered(stretches, scheme, shards).select(*_ID, F.struct("begin", "end").alias("part"), F.lit(False).alias("copy"))
              .unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
              .groupBy(*_ID).agg(F.collect_list("part").alias("covered"), F.max("copy").alias("copy")))
     covered = source.join(found, _ID, "left")

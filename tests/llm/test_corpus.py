@@ -13,8 +13,8 @@ sys.path.insert(0, os.path.dirname(__file__))
 import plain
 
 import corpus_pipeline
-from orderflow.llm import (archives, decontamination, licenses, near_duplicates, packing, quality_model, quality_rules, secrets,
-                           substring_dedup, suffix_arrays)
+from orderflow.llm import (archives, decontamination, licenses, near_duplicates, packing, passages, quality_model, quality_rules,
+                           secrets, substring_dedup, suffix_arrays)
 
 random.seed(5)
 VOCABULARY = ["river", "stone", "paper", "window", "garden", "yellow", "quiet", "été", "größe", "the", "of", "and"] + \
@@ -92,7 +92,9 @@ def test_licenses(spark, docs, folder):
     assert {r.doc_id: r.labels for r in found.collect()}[16] == "gpl"
 
 
-def test_repeated_passages(spark, docs, folder):
+@pytest.mark.parametrize("shard_bytes", [passages.SHARD_BYTES, 20_000])
+def test_repeated_passages(spark, docs, folder, monkeypatch, shard_bytes):
+    monkeypatch.setattr(passages, "SHARD_BYTES", shard_bytes)
     pairs = [(r.doc_id, r.text) for r in docs.collect()]
     words = [(a, b, c, e) for a, b, c, _, e in plain.without_repeats(pairs, plain.spaced, 13, b" ")]
     assert rows(substring_dedup.repeated_passages(spark, folder)) == sorted(words, key=str)
