@@ -59,6 +59,14 @@ class LakeStore:
         return (self.spark.read.schema(schemas.LAKE_LINES).option("basePath", self.root)
                 .parquet(self.root).select("file_name", "line_no", "value"))
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` was landed completely."""
+        return _exists(self.spark, os.path.join(self.batch_path(batch_id), "_SUCCESS"))
+
+    def batch_lines(self, batch_id: int) -> DataFrame:
+        """The lines of one landed batch."""
+        return self.spark.read.schema(schemas.LAKE_LINES).parquet(self.batch_path(batch_id))
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -236,6 +244,11 @@ class Warehouse:
         return all(_exists(self.spark, os.path.join(self.path(n), "_built"))
                    for n in (self.orders_table, self.completions_table))
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether both tables have finished writing batch ``batch_id``."""
+        return all(_exists(self.spark, os.path.join(self.path(n), f"batch_id={int(batch_id)}", "_SUCCESS"))
+                   for n in (self.orders_table, self.completions_table))
+
     def _register(self, name: str, schema) -> None:
         # Dropping an external table keeps its files; re-creating it points the
         # name at this warehouse's folder and clears cached file listings.
@@ -299,12 +312,16 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     parsed and written.  With ``slice_hours`` each table lands only rows of
     the next time slice (slices aligned to UTC midnight) holding an unlanded
     row.  ``batch_id`` skips reading the next batch number from the lake when
-    the caller already knows it.
+    the caller already knows it.  A cycle that stopped after landing its batch
+    is finished first, so its rows are not extracted again.
     """
     lines = lake_lines_of(existing_lines, store)
-    if not warehouse.exists():
+    built = warehouse.exists()
+    if not built:
         warehouse.rebuild(lines)
     batch = batch_id if batch_id is not None else _scalar(lk.next_batch_id(lines.select("file_name")))
+    if built and store.has_batch(batch - 1) and not warehouse.holds(batch - 1):
+        warehouse.rebuild(store.batch_lines(batch - 1), batch_id=batch - 1)
     new_orders = _incremental(orders.select("order_id", "user_id", "product_id", "ordered_at", "status"),
                               "ordered_at", warehouse.orders(), "ordered_at")
     new_done = _incremental(completions.select("order_id", "completed_at", "status"),
@@ -317,7 +334,7 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     done_lines = _file_lines(new_done, done_empty, export_completion_envelope, emitted_at_ms, batch,
                              COMPLETIONS_TABLE)
     store.write_batch(batch, order_lines.unionByName(done_lines))
-    landed = store.spark.read.parquet(store.batch_path(batch))
+    landed = store.batch_lines(batch)
     warehouse.rebuild(landed, batch_id=batch)
     if orders_empty is None:
         counts = {r["file_name"]: r["n"]

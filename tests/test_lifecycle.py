@@ -110,6 +110,31 @@ def test_refresh_lands_increments_and_is_idempotent(spark, scratch):
     assert inv["3_orders.csv"] == 0 and inv["3_completed_orders.csv"] == 0 and inv["2_orders.csv"] == 5
 
 
+@pytest.mark.parametrize("written", [0, 1])
+def test_cycle_stopped_after_landing_is_finished_by_the_next(spark, scratch, monkeypatch, written):
+    o, c = _orders(spark), _completions(spark)
+    store = rf.LakeStore(spark, os.path.join(scratch, "lake"))
+    names = {"orders_table": f"stopped_o{written}", "completions_table": f"stopped_c{written}"}
+    wh = rf.Warehouse(spark, os.path.join(scratch, "wh"), **names)
+    seed = spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES)
+    rf.refresh_warehouse(o.where("order_id < 3"), c.where("false"), seed, store, wh, 1)
+    write, done = wh._write_batches, []
+
+    def stop(*args):
+        if len(done) == written:
+            raise RuntimeError("stopped")
+        done.append(write(*args))
+
+    monkeypatch.setattr(wh, "_write_batches", stop)
+    with pytest.raises(RuntimeError):
+        rf.refresh_warehouse(o, c, seed, store, wh, 2)
+    again = rf.Warehouse(spark, os.path.join(scratch, "wh"), **names)
+    ids = sorted(r.order_id for r in rf.refresh_warehouse(o, c, seed, store, again, 3).collect())
+    landed = lk.valid_order_records(rf.lake_lines_of(seed, store))
+    assert ids == [1, 2, 3, 5, 6] and sorted(r.order_id for r in landed.collect()) == ids
+    assert sorted(r.order_id for r in again.completions().collect()) == [2, 3, 77]
+
+
 def test_catch_up_equals_one_refresh_and_resumes(spark, scratch):
     o, c = _orders(spark), _completions(spark)
     seed = spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES)
