@@ -32,21 +32,31 @@ def publish_messages(messages: DataFrame, target: dict) -> None:
         rows.write.mode("append").partitionBy("topic").format(fmt).save(target["path"])
 
 
-def starting_offsets_json(topic: str, offsets: dict[int, int]) -> str:
-    """Kafka ``startingOffsets`` JSON for one topic (-2 earliest, -1 latest)."""
-    return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
+def starting_offsets_json(topic: str, offsets: dict[int, int], partitions: int) -> str:
+    """Kafka ``startingOffsets`` JSON for a topic of ``partitions`` partitions (-2 earliest, -1 latest).
+
+    Kafka's source wants every partition named; those not in ``offsets`` start at the earliest.
+    """
+    unknown = sorted(p for p in offsets if not 0 <= p < partitions)
+    if unknown:
+        raise ValueError(f"topic {topic} has {partitions} partitions, but offsets name {unknown}")
+    return json.dumps({topic: {str(p): int(offsets.get(p, -2)) for p in range(partitions)}})
 
 
 def read_view_stream(spark: SparkSession, source: dict, topic: str | None = None,
-                     offsets: dict[int, int] | None = None) -> DataFrame:
+                     offsets: dict[int, int] | None = None, partitions: int | None = None) -> DataFrame:
     """A stream of view messages with the Kafka source's columns.
 
     ``source["format"]`` is ``"kafka"`` (options passed through) or
     ``"parquet"`` with a ``path`` of replay files; ``maxFilesPerTrigger``
     bounds one micro-batch.  ``offsets`` gives a start per partition
-    (-2 earliest, -1 latest; unlisted partitions start at earliest).
+    of a Kafka topic (-2 earliest, -1 latest; unlisted partitions start at
+    earliest) and needs ``partitions``, the topic's number of partitions.
+    Replay files are read whole; ``start_views_from_offsets`` filters them.
     """
     fmt = source.get("format", "kafka")
+    if offsets and (fmt != "kafka" or topic is None or partitions is None):
+        raise ValueError("offsets need a Kafka source, a topic and its number of partitions")
     if fmt == "kafka":
         reader = spark.readStream.format("kafka")
         for k, v in source.items():
@@ -55,7 +65,7 @@ def read_view_stream(spark: SparkSession, source: dict, topic: str | None = None
         if topic is not None:
             reader = reader.option("subscribe", topic)
             if offsets:
-                reader = reader.option("startingOffsets", starting_offsets_json(topic, offsets))
+                reader = reader.option("startingOffsets", starting_offsets_json(topic, offsets, partitions))
             else:
                 reader = reader.option("startingOffsets", "earliest")
         return reader.load()

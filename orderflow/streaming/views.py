@@ -44,8 +44,9 @@ def write_serving(rows: DataFrame, sink: str, epoch_id: int, serving: dict | Non
     Parquet, replacing what a failed attempt of the same epoch wrote.  With
     ``serving={"format": ..., **options}`` they are appended through that data
     source, e.g. ``org.apache.spark.sql.cassandra`` with ``keyspace`` and
-    ``table``; a table keyed by (batch_start, product_id) or
-    (partition, offset) makes a retried epoch overwrite its own rows.
+    ``table``.  A retried epoch overwrites its own rows, and no others, in a
+    table keyed by (epoch, product_id) for live counts, (epoch, batch_start,
+    product_id) for replayed ones, or (partition, offset) for logs.
     """
     if not serving:
         rows.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
@@ -79,7 +80,8 @@ def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
     """Views per product within each 10-second micro-batch, saved per batch.
 
     Counts restart every batch (no state is carried across batches).  Rows:
-    batch_start, product_id, view_count, created_at (the processing time).
+    batch_start, product_id, view_count, created_at (the processing time) and
+    epoch, the number of the micro-batch: two of them can start in one slot.
     """
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.dropDuplicates(MESSAGE_KEY).persist()
@@ -87,7 +89,8 @@ def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
         counts = (v.groupBy(batch_clock(arrival_col).alias("batch_start"),
                             F.col("_v.item_id").alias("product_id"))
                    .agg(F.count(F.lit(1)).alias("view_count"))
-                   .withColumn("created_at", F.current_timestamp()))
+                   .withColumn("created_at", F.current_timestamp())
+                   .withColumn("epoch", F.lit(epoch_id).cast("long")))
         write_serving(counts, sink, epoch_id, serving)
         _write_rejects(batch.where(F.col("topic") == PRODUCT_VIEW_TOPIC), quarantine, epoch_id)
         batch.unpersist()

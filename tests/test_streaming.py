@@ -1,13 +1,16 @@
 """Streaming jobs on file streams built by the tests, one file per micro-batch."""
 
 import datetime as dt
+import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow import schemas
+from orderflow.sources.messages import read_view_stream, starting_offsets_json
 from orderflow.streaming import pairs as sp
 from orderflow.streaming import views as sv
 
@@ -126,6 +129,28 @@ def test_product_view_counts_per_batch(spark, scratch):
     assert spark.read.parquet(rej).count() == 6
 
 
+def test_live_batches_of_one_slot_have_keys_of_their_own(spark, scratch):
+    src, sink = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    schema = T.StructType(schemas.VIEW_MESSAGES.fields + [T.StructField("arrival", T.TimestampType())])
+    _write_batches(spark, src, [[_msg("productview", 0, i, i, "[1, 42]")] for i in range(4)], schema)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    sv.start_product_view_counts(stream, sink, os.path.join(scratch, "ck"), {"availableNow": True},
+                                 serving={"format": "parquet", "path": sink}).awaitTermination()
+    rows = spark.read.parquet(sink)
+    assert rows.select("epoch", "product_id").distinct().count() == 4
+    assert rows.agg(F.sum("view_count")).first()[0] == 4
+
+
+def test_start_offsets_name_every_partition(spark):
+    assert json.loads(starting_offsets_json("productview", {1: 7, 2: -1}, 4)) == {
+        "productview": {"0": -2, "1": 7, "2": -1, "3": -2}}
+    with pytest.raises(ValueError):
+        starting_offsets_json("productview", {4: 0}, 4)
+    with pytest.raises(ValueError):
+        read_view_stream(spark, {"format": "parquet", "path": "unused"}, "productview", {0: 5})
+
+
 def test_frequent_items_merge_bounds(spark):
     import random
     rnd = random.Random(7)
