@@ -92,6 +92,24 @@ def test_licenses(spark, docs, folder):
     assert {r.doc_id: r.labels for r in found.collect()}[16] == "gpl"
 
 
+def license_labels(spark, tmp_path, texts):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    return [r.labels for r in licenses.document_licenses(spark, str(tmp_path)).orderBy("doc_id").collect()]
+
+
+def test_wrapped_and_short_notices(spark, tmp_path):
+    mit = ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "# of this software and associated documentation files (the \"Software\"), to deal\n"
+           "# in the Software without restriction, including without limitation the rights\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are\nmet:\n")
+    texts = [mit, prose(90) + "\n" + bsd + prose(90), "Released under the MIT License.", mit + bsd, prose(200),
+             "Licensed under the terms and conditions of the Apache License, which is version 2.0"]
+    assert license_labels(spark, tmp_path, texts) == ["mit", "bsd", "mit", "bsd,mit", "", "apache"]
+    docs = spark.createDataFrame([("the terms of use are: " + bsd * 3,)], "text string")
+    assert [n.label for n in licenses.find_licenses(docs).first().licenses.notices] == ["bsd"] * 3
+
+
 @pytest.mark.parametrize("shard_bytes", [passages.SHARD_BYTES, 20_000])
 def test_repeated_passages(spark, docs, folder, monkeypatch, shard_bytes):
     monkeypatch.setattr(passages, "SHARD_BYTES", shard_bytes)
