@@ -31,16 +31,16 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 CONDITIONS = {"cc by": ("nc", "nd", "sa")}
 #: Common licence notices. The names tell apart notices that differ in a word or two.
 TEMPLATES = (
-    Template("apache", "licensed under the apache license version 2 0"),
+    Template("apache", "licensed under the apache license version 2 0", "apache"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
                     "that the following conditions are met"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0"),
-    Template("gpl", "this work is licensed under the gnu general public license version 3"),
+    *(Template(f"cc-by-{terms.replace(' ', '-')}", f"licensed under cc by {terms} 4 0", f"by {terms} [0-9]+")
+      for terms in ("nc", "nc nd", "nc sa", "nd", "sa")),
+    Template("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                     "associated documentation files to deal in the software without restriction"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    Template("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla"),
 )
 #: Share of a template's distinct words that a stretch must have.
 CONTAINMENT = 0.8

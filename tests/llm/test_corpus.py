@@ -110,6 +110,14 @@ def test_wrapped_and_short_notices(spark, tmp_path):
     assert [n.label for n in licenses.find_licenses(docs).first().licenses.notices] == ["bsd"] * 3
 
 
+def test_similar_notices_get_their_own_label_only(spark, tmp_path):
+    texts = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+             "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa", "Text: CC BY 4.0, pictures: CC BY-ND 3.0": "cc-by,cc-by-nd",
+             "Licensed under the Example License, Version 2.0.": "", "Released under the Example License.": "",
+             "Licensed under the Apache License, Version 2.0.": "apache"}
+    assert license_labels(spark, tmp_path, texts) == list(texts.values())
+
+
 @pytest.mark.parametrize("shard_bytes", [passages.SHARD_BYTES, 20_000])
 def test_repeated_passages(spark, docs, folder, monkeypatch, shard_bytes):
     monkeypatch.setattr(passages, "SHARD_BYTES", shard_bytes)
