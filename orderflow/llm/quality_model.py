@@ -72,11 +72,10 @@ def _repeated_runs(words: Words, n: int) -> np.ndarray:
     return np.append(repeated, np.zeros(len(words.text) - len(runs), dtype=bool))
 
 
-def votes_of(texts: list[bytes]) -> np.ndarray:
-    """One row of votes per text: the quality labellers, then the groups of insults."""
-    seen = signals_of(texts)
-    count = np.bincount(seen.words.text, minlength=len(texts))
-    share = lambda flags: np.bincount(seen.words.text, weights=flags, minlength=len(texts)) / np.maximum(count, 1)
+def votes_of(seen: Signals, size: int) -> np.ndarray:
+    """One row of votes for each of `size` texts: the quality labellers, then the groups of insults."""
+    count = np.bincount(seen.words.text, minlength=size)
+    share = lambda flags: np.bincount(seen.words.text, weights=flags, minlength=size) / np.maximum(count, 1)
     shares = {"symbols": share(seen.shape & _SYMBOL > 0),
               "shouting": share((seen.shape & (_UPPER | _LOWER) == _UPPER) & (seen.words.end - seen.words.start > 2)),
               "stutter": share(seen.stutter), "loops": share(seen.loop), "doubled_marks": share(seen.shape & 64 > 0),
@@ -85,19 +84,23 @@ def votes_of(texts: list[bytes]) -> np.ndarray:
              for name, (low, high) in LIMITS.items()]
     for group in INSULTS:
         known = find_words([" ".join(group).encode()], _PLAIN_WORD).hash
-        found = np.bincount(seen.plain.text, weights=np.isin(seen.plain.hash, known), minlength=len(texts))
+        found = np.bincount(seen.plain.text, weights=np.isin(seen.plain.hash, known), minlength=size)
         votes.append(np.where(found > 0, BAD, GOOD))
     return np.stack(votes, axis=1)
 
 
+def first_guess(votes: np.ndarray) -> np.ndarray:
+    """Probability that a text is good if a bad vote weighs as much as five good ones, since each labeller knows one fault only."""
+    good, bad = (votes == GOOD).sum(axis=1), (votes == BAD).sum(axis=1)
+    return (good + 0.5) / (good + 5 * bad + 1)
+
+
 def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that a text with each vote pattern is good, by expectation maximisation.
 
-    Each labeller has a distribution over its votes for good texts and one for bad texts. In
-    the first guess a bad vote weighs as much as five good ones, since each labeller knows one fault only.
+    Each labeller has a distribution over its votes for good texts and one for bad texts.
     """
-    good, bad = (votes == GOOD).sum(axis=1), (votes == BAD).sum(axis=1)
-    posterior = (good + 0.5) / (good + 5 * bad + 1)
+    posterior = first_guess(votes)
     outcome = np.stack([votes == v for v in (BAD, GOOD, NO_VOTE)], axis=2).astype(float)
     prior_votes = np.array([[0.8, 0.1, 0.1], [0.1, 0.8, 0.1]])  # a bad and a good text, for one labeller
     for _ in range(rounds):
@@ -110,13 +113,12 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     return posterior
 
 
-def features_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features of texts as (text, feature, value), each pair once.
+def features_of(seen: Signals, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of `size` texts as (text, feature, value), each pair once.
 
     Words count as present or not; word shapes and repeats count with their share.
     """
-    seen = signals_of(texts)
-    count = np.bincount(seen.words.text, minlength=len(texts))
+    count = np.bincount(seen.words.text, minlength=size)
     shape = mix(seen.shape.astype(np.uint64) + np.uint64(1 << 32))
     keys = [(seen.words.text, shape), (seen.words.text[seen.stutter], np.full(seen.stutter.sum(), _STUTTER)),
             (seen.words.text[seen.loop], np.full(seen.loop.sum(), _LOOP))]
@@ -135,23 +137,32 @@ def _count_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class Scorer(NamedTuple):
-    """Linear model over hashed features, one column of weights per target."""
+    """Linear model over hashed features, one column of weights per target, and what each vote pattern says.
+
+    Faults that are too rare for the linear model to learn still count through the votes.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    by_pattern: dict[tuple[int, ...], np.ndarray]
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """Probabilities of being good, one column per target."""
-        text, feature, value = features_of(texts)
+        """Probabilities of being good, one column per target: the lower one of linear model and votes."""
+        seen = signals_of(texts)
+        text, feature, value = features_of(seen, len(texts))
         at = np.minimum(np.searchsorted(self.features, feature), len(self.features) - 1)
         known = np.flatnonzero(self.features[at] == feature)
         sums = [np.bincount(text[known], weights=value[known] * column[at[known]], minlength=len(texts))
                 for column in self.weights.T]
-        return 1 / (1 + np.exp(-np.clip(np.stack(sums, axis=1) + self.bias, -50, 50)))
+        learned = 1 / (1 + np.exp(-np.clip(np.stack(sums, axis=1) + self.bias, -50, 50)))
+        nothing = np.zeros(learned.shape[1])  # empty texts are not among the patterns
+        voted = [self.by_pattern.get(tuple(votes), nothing) for votes in votes_of(seen, len(texts)).tolist()]
+        return np.minimum(learned, np.reshape(voted, learned.shape))
 
 
-def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, steps: int = 150) -> Scorer:
+def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
+                 by_pattern: dict[tuple[int, ...], np.ndarray], steps: int = 150) -> Scorer:
     """Fit logistic regressions to soft targets with Adam. `rows` holds features and values of each text."""
     features, documents = np.unique(np.concatenate([f for f, _ in rows]), return_counts=True)
     features = np.sort(features[np.argsort(-documents, kind="stable")[:FEATURES]])
@@ -168,7 +179,7 @@ def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
         slope = np.vstack([matrix.T @ off, off.sum(axis=0)]) / len(rows) + 1e-4 * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         weights -= 0.1 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return Scorer(features, weights[:-1], weights[-1])
+    return Scorer(features, weights[:-1], weights[-1], by_pattern)
 
 
 def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int = TRAINING_ROWS) -> Scorer | None:
@@ -178,7 +189,7 @@ def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int
     """
     source = docs.select(F.col(text).alias("text")).where(F.length("text") > 0)
     voted = annotate(source, "text", "votes", ("array<bigint>", pa.list_(pa.int64())),
-                     lambda texts: pa.array(votes_of(texts).tolist(), pa.list_(pa.int64())), keep=[])
+                     lambda texts: pa.array(votes_of(signals_of(texts), len(texts)).tolist(), pa.list_(pa.int64())), keep=[])
     patterns = voted.groupBy("votes").count().collect()  # at most 3^6 * 2^3 patterns
     if not patterns:
         return None
@@ -186,15 +197,19 @@ def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int
     counts = np.array([row["count"] for row in patterns], dtype=float)
     split = len(LIMITS)
     labels = np.stack([estimate_labels(v, counts) for v in (votes[:, :split], votes[:, split:])], axis=1)
+    # Where insults are rare, the estimate may take votes against them for noise.
+    insults = votes[:, split:]
+    labels[:, 1] = np.where((insults == BAD).any(axis=1), np.minimum(labels[:, 1], first_guess(insults)), labels[:, 1])
     by_pattern = {tuple(v): label for v, label in zip(votes.tolist(), labels)}
 
     def describe(texts: list[bytes]) -> pa.Array:
-        text_of, feature, value = features_of(texts)
+        seen = signals_of(texts)
+        text_of, feature, value = features_of(seen, len(texts))
         order = np.argsort(text_of, kind="stable")
         at = text_bounds(text_of[order], len(texts))
         feature, value = feature[order], value[order].astype(np.float32)
         return pa.array([{"votes": v, "features": feature[a:b].tobytes(), "values": value[a:b].tobytes()}
-                         for v, a, b in zip(votes_of(texts).tolist(), at, at[1:])], type=kind)
+                         for v, a, b in zip(votes_of(seen, len(texts)).tolist(), at, at[1:])], type=kind)
 
     kind = pa.struct([("votes", pa.list_(pa.int64())), ("features", pa.binary()), ("values", pa.binary())])
     share = min(1.0, training_rows / counts.sum())
@@ -205,7 +220,7 @@ def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int
     if not rows:
         return None
     return train_scorer([(np.frombuffer(r["features"], np.uint64), np.frombuffer(r["values"], np.float32)) for r in rows],
-                        np.array([by_pattern[tuple(r["votes"])] for r in rows]))
+                        np.array([by_pattern[tuple(r["votes"])] for r in rows]), by_pattern)
 
 
 def score_quality(docs: DataFrame, *, text: str = "text", training_rows: int = TRAINING_ROWS, into: str = "quality",

@@ -156,6 +156,16 @@ def test_quality_model(spark, folder):
     assert accepted == set(range(60))
 
 
+def test_rare_insults_are_rejected(spark):
+    # Made up for the test: one abusive text among many with more common words than the model has features.
+    common = [f"c{i}" for i in range(quality_model.FEATURES + 500)]
+    texts = [" ".join(random.sample(common, 600)) for _ in range(400)]
+    texts += [" ".join(random.sample(common, 60)) + " you moron"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    accepted = {r.doc_id for r in quality_model.keep_good_documents(docs).collect()}
+    assert accepted == set(range(400))
+
+
 def test_archives(spark, tmp_path):
     shared = "é" * 700
     pages = spark.createDataFrame([(1, "u", shared), (2, None, shared), (3, "u", "small"), (4, "u", "small"), (5, "u", None),
