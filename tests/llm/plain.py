@@ -91,7 +91,7 @@ def without_repeats(docs, tokens_of, length, joiner):
         yield doc, len(tokens), len(gone), runs, sha(joiner.join(t for i, t in enumerate(tokens) if i not in gone))
 
 
-def linked_groups(docs):
+def linked_groups(docs, similarity=80):
     """Per row of (doc_id, text): size of its set of 5-word shingles, smallest reachable doc_id."""
     sets = []
     for doc, text in docs:
@@ -112,7 +112,7 @@ def linked_groups(docs):
     for i, (doc, found) in enumerate(sets):
         shared = Counter(j for shingle in found for j in by_shingle[shingle] if j > i)
         for j, n in shared.items():
-            if 100 * n >= 80 * (len(found) + len(sets[j][1]) - n):
+            if 100 * n >= similarity * (len(found) + len(sets[j][1]) - n):
                 a, b = sorted((find(doc), find(sets[j][0])))
                 group[b] = a
     return [(doc, len(found), find(doc)) for doc, found in sets]
