@@ -164,7 +164,7 @@ def _notices(words: Column, entry: IndexedTemplate) -> Column:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence phrases and notices of every document, with a score of the best match."""
+    """Licence phrases and notices of every document, with a score of the best match. `labels` includes `base_labels`."""
     docs = find_licenses(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     found = F.col("licenses")
     names = lambda lists: F.array_join(F.array_sort(F.array_distinct(lists)), ",")
@@ -175,4 +175,4 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", found["n_words"].alias("n_words"),
         F.aggregate(found["phrases"]["n"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_base"),
         F.array_min(found["phrases"]["first"]).alias("first_word"), F.array_max(found["phrases"]["last"]).alias("last_word"),
-        names(base).alias("base_labels"), names(F.concat(exact, found["notices"]["label"])).alias("labels"), best.alias("score"))
+        names(base).alias("base_labels"), names(F.concat(base, exact, found["notices"]["label"])).alias("labels"), best.alias("score"))

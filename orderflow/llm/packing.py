@@ -3,7 +3,7 @@
 Pieces are dealt to groups of bounded size. Each group is packed by best-fit decreasing and
 certified with a lower bound from dual-feasible functions: if the bins reach the bound, no
 packing of that group can be better. Groups with a gap keep their full bins and exchange
-the pieces of the others, which are packed again together.
+the pieces of the others, which are packed again in new groups for as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ SEQUENCE_LENGTH = 2048
 #: Pieces packed by one task.
 GROUP_PIECES = 50_000
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
+#: New words of letters only that are looked up as one text.
+LINE_WORDS = 100
+#: A round of exchange must save at least this share of its sequences, or it is the last.
+LEAST_SAVED = 0.001
 #: Marks that are cut off a word's end before its ids are looked up.
 MARKS = b".,;:!?#$%&*"
 
@@ -33,7 +37,7 @@ _PIECE_DDL = "array<struct<piece: int, start: bigint, length: bigint, ids: binar
 _caches: dict[str, _WordIds] = {}
 
 
-class _WordIds(dict):
+class _WordIds:
     """Ids of space-separated words, as little-endian 32-bit numbers.
 
     The vocabulary's pattern never joins characters across white space, so a text's ids are
@@ -45,25 +49,41 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, text: bytes) -> bytes:
-        words = (text if b"<|" in text else text.lower()).split()  # the names of special tokens keep their case
-        new = [word for word in set(words) if word not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        if new:
-            stems = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
-            parts = {part for word, stem in stems.items() for part in (stem, word[len(stem):])}
-            plain = [word for word in parts.union(new) if word not in stems and word not in self]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
-            for word, encoding in zip(plain, found):
-                self[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-            for word, stem in stems.items():
-                self[word] = self[stem] + self[word[len(stem):]]
-        return b"".join(map(self.__getitem__, words))
+        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. New words of all texts are looked up together."""
+        # The names of special tokens keep their case.
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        found = set().union(*words)
+        if len(self.known) + len(found) > CACHED_WORDS:
+            self.known = {word: self.known[word] for word in found if word in self.known}  # seen again, so likely common
+        self._learn([word for word in found if word not in self.known])
+        return [b"".join(map(self.known.__getitem__, part)) for part in words]
+
+    def _learn(self, new: list[bytes]) -> None:
+        stems = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
+        parts = {part for word, stem in stems.items() for part in (stem, word[len(stem):])}
+        plain = [word.decode() for word in parts.union(new) if word not in stems and word not in self.known]
+        letters = [word for word in plain if word.isalpha()]
+        lines = [letters[i:i + LINE_WORDS] for i in range(0, len(letters), LINE_WORDS)]
+        apart = [word for word in plain if not word.isalpha()]
+        for line, encoding in zip(lines, self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                ids = ids.tobytes()
+                self.known.update((word.encode(), ids[a:b]) for word, a, b in zip(line, [0, *ends], ends))
+            else:  # lower case can split a letter into several characters
+                apart += line
+        for word, encoding in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+            self.known[word.encode()] = np.array(encoding.ids, dtype="<u4").tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
 
 
 def cut_pieces(ids: bytes, length: int) -> list[dict]:
@@ -86,8 +106,7 @@ def tokenize(docs: DataFrame, vocabulary: str, *, text: str = "text", length: in
     def pieces_of(texts: list[bytes]) -> pa.Array:
         if vocabulary not in _caches:
             _caches[vocabulary] = _WordIds(vocabulary)
-        encode = _caches[vocabulary].encode
-        return pa.array([cut_pieces(encode(t) + end, length) for t in texts], type=pa.list_(_PIECE))
+        return pa.array([cut_pieces(ids + end, length) for ids in _caches[vocabulary].encode(texts)], type=pa.list_(_PIECE))
 
     names = {"piece", "start", "length", "ids", "pieces"}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
@@ -142,12 +161,13 @@ def pack(pieces: DataFrame, *, key: list[str], length: str = "length", capacity:
 
     `pieces` must be a stored table with lengths from 1 to `capacity`. Returns `key`, the
     length, `sequence_id` and `offset`. Repeated rows are packed one by one. Groups grow in
-    number, not in size, with the table. An empty table gives an empty result.
+    number, not in size, with the table. An empty table gives an empty result. Where there are
+    several groups, a few more sequences may be used than one large group would need.
     """
     columns = [*key, length]
     schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long").add("open", "boolean")
 
-    def place(groups: Iterator[pa.RecordBatch], base: int, final: bool) -> Iterator[pa.RecordBatch]:
+    def place(groups: Iterator[pa.RecordBatch], base: int, alone: bool) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         tables = [b for b in groups if b.num_rows]
@@ -165,22 +185,23 @@ def pack(pieces: DataFrame, *, key: list[str], length: str = "length", capacity:
         certified = len(full) == bin_bound(sizes, capacity)
         # Without a gap only the last, partly filled bins can still be shared with other groups.
         spare = np.bincount(bins, weights=sizes) <= capacity / 2
-        again = np.zeros(len(full), bool) if final else spare if certified else ~full
+        again = np.zeros(len(full), bool) if alone else spare if certified else ~full
         ids = base + (np.int64(TaskContext.get().partitionId()) << 32) + bins
         yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids), pa.array(offset), pa.array(again[bins])],
                                          names=schema.names)
 
-    done, open_pieces, count, round_ = [], pieces.select(*columns), pieces.count(), 0
+    done, open_pieces, count, used, round_ = [], pieces.select(*columns), pieces.count(), None, 0
     while True:
         groups = max(1, ceil(count / group_pieces))
-        final = groups == 1 or round_ == 2
-        dealt = open_pieces.repartition(groups, F.xxhash64(*columns)) if groups > 1 else open_pieces.coalesce(1)
-        packed = materialize(dealt.mapInArrow(lambda b, at=round_ << 56, last=final: place(b, at, last), schema), "packing")
-        done.append(packed.where("not open").drop("open"))
-        open_pieces = packed.where("open").select(*columns)
-        count, round_ = 0 if final else open_pieces.count(), round_ + 1
-        if not count:
+        dealt = open_pieces.repartition(groups, F.xxhash64(*columns, F.lit(round_))) if groups > 1 else open_pieces.coalesce(1)
+        packed = materialize(dealt.mapInArrow(lambda b, at=round_ << 56, alone=groups == 1: place(b, at, alone), schema), "packing")
+        # Every sequence has one piece at its start.
+        now, still_open, count = packed.agg(*(F.count_if(F.expr(which)) for which in ("offset = 0", "open and offset = 0", "open"))).first()
+        if not count or (used is not None and now > used * (1 - LEAST_SAVED)):
+            done.append(packed.drop("open"))
             break
+        done.append(packed.where("not open").drop("open"))
+        open_pieces, used, round_ = packed.where("open").select(*columns), still_open, round_ + 1
     result = done[0]
     for part in done[1:]:
         result = result.unionAll(part)

@@ -5,9 +5,11 @@ import os
 import random
 import sys
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 sys.path.insert(0, os.path.dirname(__file__))
 import plain
@@ -90,6 +92,7 @@ def test_licenses(spark, docs, folder):
     found = licenses.document_licenses(spark, folder)
     assert rows(found.drop("labels", "score")) == expected(docs, plain.phrases)
     assert {r.doc_id: r.labels for r in found.collect()}[16] == "gpl"
+    assert all(set(r.base_labels.split(",")) <= set(r.labels.split(",")) for r in found.where("base_labels != ''").collect())
 
 
 def license_labels(spark, tmp_path, texts):
@@ -110,9 +113,9 @@ def test_wrapped_and_short_notices(spark, tmp_path):
     assert [n.label for n in licenses.find_licenses(docs).first().licenses.notices] == ["bsd"] * 3
 
 
-def test_similar_notices_get_their_own_label_only(spark, tmp_path):
-    texts = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa",
-             "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa", "Text: CC BY 4.0, pictures: CC BY-ND 3.0": "cc-by,cc-by-nd",
+def test_similar_notices_get_their_own_label(spark, tmp_path):
+    texts = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa",
+             "Licensed under CC BY-NC-SA 4.0.": "cc-by,cc-by-nc-sa", "Text: CC BY 4.0, pictures: CC BY-ND 3.0": "cc-by,cc-by-nd",
              "Licensed under the Example License, Version 2.0.": "", "Released under the Example License.": "",
              "Licensed under the Apache License, Version 2.0.": "apache"}
     assert license_labels(spark, tmp_path, texts) == list(texts.values())
@@ -149,6 +152,31 @@ def test_packing(spark, docs, folder):
     assert found.sequence_id.nunique() == packing.bin_bound(found.length.to_numpy(), 2048)
 
 
+def test_pieces_have_the_ids_of_whole_texts(spark, tmp_path, monkeypatch):
+    odd = ["İstanbul İİ ǅ Å", "It's they'LL 'tis", "<|endoftext|> The END <|startoftext|>x", "a,b;c!! d?!,", "12 3,400 x9", "e\u0301 \u212b ß\xa0ß", "日本語 テスト。"]
+    texts = TEXTS + odd + [prose(20) + f" n{i}'s {i}% ?{i}" for i in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, want = Tokenizer.from_file(path), []
+    for doc, text in enumerate(texts):
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
+        want += [(doc, i, 2048 * i, len(part), zlib.crc32(part.tobytes())) for i, part in enumerate(np.split(ids, range(2048, len(ids), 2048)))]
+    found = packing.packed_documents(spark, str(tmp_path)).select("doc_id", "piece", "start", "length", "ids_crc32")
+    assert rows(found) == sorted(want, key=str)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    words = packing._WordIds(path)
+    plain_ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in odd]
+    assert [words.encode([t.encode()])[0] for t in odd * 3] == plain_ids * 3
+
+
+def test_groups_exchange_pieces(spark):
+    lengths = [random.randrange(300, 1400) for _ in range(3000)]
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
+    found = packing.pack(pieces, key=["doc_id"], group_pieces=300).toPandas()
+    assert sorted(found.doc_id) == list(range(3000)) and found.groupby("sequence_id").length.sum().max() <= 2048
+    assert found.sequence_id.nunique() <= 1.01 * packing.pack(pieces, key=["doc_id"]).select("sequence_id").distinct().count()
+
+
 def test_quality_model(spark, folder):
     texts = [prose(80 + i) for i in range(60)] + [" ".join(w + "$$$" for w in prose(80 + i).split()) for i in range(12)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
