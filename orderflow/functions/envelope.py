@@ -28,10 +28,12 @@ _RECORD_SCHEMA = "record_id STRING, emitted_at STRING, payload STRING, _extra ST
 # Doubled quotes escape a quote inside a quoted field.
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# Both payload kinds in one schema, so a mixed set of lines is parsed once per line.
-_ANY_PAYLOAD = ("order_id BIGINT, user_id BIGINT, product_id BIGINT, orderedAt STRING, completedAt STRING, "
-                "status STRING, _corrupt STRING")
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# Payload fields by table.  Only the keys a table uses are typed, so extra keys never matter.
+_PAYLOADS = {
+    ORDERS_TABLE: "order_id BIGINT, user_id BIGINT, product_id BIGINT, orderedAt STRING, status STRING",
+    COMPLETIONS_TABLE: "order_id BIGINT, completedAt STRING, status STRING",
+}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # An ISO-8601 date and time with seconds, optional fraction and a zone designator.
 _INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
@@ -69,31 +71,31 @@ def record_fields(rec) -> list[Column]:
             (rec["payload"].isNotNull() & rec["_extra"].isNull()).alias("fields_ok")]
 
 
-def payload_json(payload) -> Column:
-    """The payload parsed once by key name, with the fields of both tables.
+def payload_json(payload, table: str) -> Column:
+    """The payload of a record of ``table``, parsed once by key name; missing and wrongly typed keys are null.
 
-    A payload that is not valid JSON, or has a wrongly typed id, sets
-    ``_corrupt``; missing keys stay null.
+    The JSON parser stops after the first value and ignores what follows.  The
+    payload is therefore parsed as the first item of an array that ends with a
+    mark: only a single JSON value leaves exactly two items, the mark last.
     """
-    return F.from_json(payload, _ANY_PAYLOAD, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(',{"_end":true}]')),
+                       f"ARRAY<STRUCT<{_PAYLOADS[table]}, _end BOOLEAN>>", _JSON_OPTIONS)
 
 
 def payload_problem(table, payload, j, instant) -> Column:
     """Null for a valid record, else a short reason.
 
-    ``j`` is the parsed payload (``payload_json``) and ``instant`` the parsed
-    cursor time of the record's table (orderedAt or completedAt).
+    ``j`` has the fields of the parsed payload and ``is_json``, whether it is a
+    single JSON value; ``instant`` is the parsed cursor time of the record's
+    table (orderedAt or completedAt).
     """
     is_orders = table == F.lit(ORDERS_TABLE)
-    truncated = j["_corrupt"].isNotNull() & j["order_id"].isNull() & j["user_id"].isNull() \
-        & j["product_id"].isNull() & j["orderedAt"].isNull() & j["completedAt"].isNull()
     return (F.when(payload.isNull(), F.lit("missing_payload"))
-             .when(~_is_object_text(payload) | j.isNull(), F.lit("not_json_object"))
-             .when(truncated, F.lit("malformed_json"))
+             .when(~payload.rlike(r"^\s*\{"), F.lit("not_json_object"))
+             .when(~j["is_json"], F.lit("malformed_json"))
              .when(j["order_id"].isNull(), F.lit("bad_order_id"))
              .when(is_orders & j["user_id"].isNull(), F.lit("bad_user_id"))
              .when(is_orders & j["product_id"].isNull(), F.lit("bad_product_id"))
-             .when(j["_corrupt"].isNotNull(), F.lit("malformed_json"))
              .when(instant.isNull(), F.when(is_orders, F.lit("bad_ordered_at")).otherwise(F.lit("bad_completed_at"))))
 
 
@@ -102,10 +104,6 @@ def parse_instant(text) -> Column:
     return F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
-def _is_object_text(payload) -> Column:
-    return payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
-
-
 def format_instant(ts) -> Column:
     """A timestamp as ISO-8601 text with six fraction digits and 'Z' (session zone UTC)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

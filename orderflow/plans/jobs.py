@@ -15,10 +15,12 @@ import os
 from pyspark.sql import SparkSession
 
 from orderflow import schemas
+from orderflow.functions.envelope import COMPLETIONS_TABLE, ORDERS_TABLE
 from orderflow.operators import catalog, constraints, order_metrics, orders, pairs, view_metrics
 from orderflow.plans import lake as lk
 from orderflow.plans import refresh as rf
-from orderflow.session import work_dir
+from orderflow.session import stored, work_dir
+from orderflow.sources.jdbc import JdbcTable
 from orderflow.sources.tables import ShopTables
 
 # Emit time stamped on newly landed records by the registered refresh jobs
@@ -76,26 +78,43 @@ def run_order_request_rejects(spark, data_dir):
     return orders.order_request_rejects(t.order_requests, t.members, t.product_rows)
 
 
-def run_append_orders(spark, data_dir, now=orders.INTAKE_CLOCK, out_dir: str | None = None):
-    """Accept order requests and append them to an intake table; rejected requests go apart.
+def run_append_orders(spark, data_dir, now=orders.INTAKE_CLOCK, out_dir: str | None = None,
+                      target: JdbcTable | None = None):
+    """Accept order requests and append them to the operational orders table; rejected requests go apart.
 
-    The intake table keeps request ids, so a rerun against the same folder
-    appends no request twice.
+    The intake folder records which request got which order id, so a rerun
+    against the same folder takes no request twice.  With ``target``, the
+    orders table of the database, ids continue after its largest one, and
+    recorded orders that it doesn't have yet are inserted.  A run that stopped
+    in between is finished by the next.
     """
     t = _t(spark, data_dir)
     out = out_dir or work_dir(spark, "order-intake")
     intake = os.path.join(out, "orders")
     taken = spark.read.parquet(intake) if rf._exists(spark, intake) else None
-    new = orders.append_orders(t.order_requests, t.order_rows, t.members, t.product_rows, now, taken)
+    existing = t.order_rows if target is None else target.read(spark)
+    new = orders.append_orders(t.order_requests, existing, t.members, t.product_rows, now, taken)
     new.write.mode("append").parquet(intake)
     orders.order_request_rejects(t.order_requests, t.members, t.product_rows) \
         .write.mode("overwrite").parquet(os.path.join(out, "rejected_requests"))
-    return spark.read.parquet(intake)
+    recorded = spark.read.parquet(intake)
+    if target is not None:
+        target.append_once(recorded.drop("request_id"), "order_id")
+    return recorded
 
 
-def run_complete_pending_orders(spark, data_dir, now=DEFAULT_NOW, out_dir: str | None = None):
-    """Completions for every pending order, appended to a completions table in one write."""
+def run_complete_pending_orders(spark, data_dir, now=DEFAULT_NOW, out_dir: str | None = None,
+                                target: JdbcTable | None = None):
+    """Completions for every pending order, appended to the operational completions table in one write.
+
+    With ``target``, the completions table of the database, its rows count as
+    the existing completions and the new ones are inserted there.
+    """
     t = _t(spark, data_dir)
+    if target is not None:
+        new = stored(orders.complete_pending_orders(t.order_rows, target.read(spark), now), "completions")
+        target.append_once(new, "order_id")
+        return new
     out = os.path.join(out_dir or work_dir(spark, "completions"), "completions")
     existing = t.completion_rows
     if rf._exists(spark, out):
@@ -139,13 +158,14 @@ def run_clean_catalog_names(spark, data_dir):
 
 
 def run_build_catalog(spark, data_dir, seed: int = 42, out_dir: str | None = None):
-    """Build the catalog, write it as headed CSV in id order and append it to a products table."""
+    """Build the catalog, write it as headed CSV in id order and as the products table.
+
+    Ids number all names, so a rerun with other names gives other ids; it
+    replaces the rows of the run before instead of adding to them.
+    """
     out = out_dir or work_dir(spark, "catalog")
-    built = catalog.build_catalog(_t(spark, data_dir).catalog_names, seed)
     path = os.path.join(out, "products")
-    if rf._exists(spark, path):
-        built = built.join(spark.read.parquet(path).select("product_id"), "product_id", "left_anti")
-    built.write.mode("append").parquet(path)
+    catalog.build_catalog(_t(spark, data_dir).catalog_names, seed).write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
     catalog.write_catalog_csv(result, os.path.join(out, "product_list_csv"))
     return result
@@ -266,18 +286,14 @@ def run_parse_lake_envelopes(spark, data_dir):
 def run_clean_lake_orders(spark, data_dir, out_dir: str | None = None):
     """Rebuild the warehouse orders table from the lake, rejects apart; return the table."""
     w = rf.Warehouse(spark, out_dir or work_dir(spark, "warehouse"))
-    lines = _t(spark, data_dir).lake_lines
-    w.replace(w.orders_table, lk.clean_lake_orders(lines), schemas.WAREHOUSE_ORDERS)
-    lk.lake_rejects(lines).write.mode("overwrite").parquet(w.path("quarantine"))
+    w.rebuild(_t(spark, data_dir).lake_lines, quarantine=w.path("quarantine"), tables=(ORDERS_TABLE,))
     return w.orders()
 
 
 def run_clean_lake_completions(spark, data_dir, out_dir: str | None = None):
     """Rebuild the warehouse completions table from the lake, rejects apart; return the table."""
     w = rf.Warehouse(spark, out_dir or work_dir(spark, "warehouse"))
-    lines = _t(spark, data_dir).lake_lines
-    w.replace(w.completions_table, lk.clean_lake_completions(lines), schemas.WAREHOUSE_COMPLETIONS)
-    lk.lake_rejects(lines).write.mode("overwrite").parquet(w.path("quarantine"))
+    w.rebuild(_t(spark, data_dir).lake_lines, quarantine=w.path("quarantine"), tables=(COMPLETIONS_TABLE,))
     return w.completions()
 
 
@@ -344,11 +360,17 @@ def run_positional_parse_completions(spark, data_dir, out_dir: str | None = None
 
 
 def run_warehouse_preview(spark, data_dir, n: int = 5, out_dir: str | None = None):
-    """A handful of rows of the warehouse orders table."""
+    """A handful of rows of the warehouse orders table in ``out_dir``.
+
+    Where the table hasn't been built yet, the first valid lake records are
+    parsed instead; the limit ends the scan early.
+    """
     w = rf.Warehouse(spark, out_dir or work_dir(spark, "warehouse"))
-    lines = _t(spark, data_dir).lake_lines
-    w.replace(w.orders_table, lk.clean_lake_orders(lines), schemas.WAREHOUSE_ORDERS)
-    return spark.sql(f"SELECT * FROM {w.orders_table} LIMIT {int(n)}")
+    if w.has_table(w.orders_table):
+        return spark.read.schema(schemas.WAREHOUSE_ORDERS).option("recursiveFileLookup", "true") \
+            .parquet(w.path(w.orders_table)).limit(int(n))
+    records = lk.lake_records(_t(spark, data_dir).lake_lines, tables=(ORDERS_TABLE,), few=True)
+    return lk.clean_lake_orders(records).limit(int(n))
 
 
 def run_extract_new_orders(spark, data_dir):
@@ -376,7 +398,7 @@ def run_land_next_batch(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS, o
     store = rf.LakeStore(spark, os.path.join(out_dir or work_dir(spark, "lake"), "lake"))
     n, lines = rf.land_next_batch(t.order_rows, t.lake_lines, emitted_at_ms)
     store.write_batch(n, lines)
-    return spark.read.parquet(store.batch_path(n))
+    return store.batch_lines(n)
 
 
 def run_refresh_warehouse(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS, out_dir: str | None = None):

@@ -63,7 +63,7 @@ valid_completions AS (
 
 
 def lake_records(lines: DataFrame, headers: bool = False,
-                 tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE)) -> DataFrame:
+                 tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE), few: bool = False) -> DataFrame:
     """Record lines of the lake files of ``tables``, parsed and checked.
 
     Columns: file_name, line_no, batch_id, table_name, value, record_id,
@@ -75,23 +75,35 @@ def lake_records(lines: DataFrame, headers: bool = False,
     The CSV split and the JSON parse each run once per line, in their own
     projections.  The checked rows come out of a one-row generator, so that
     filters on the results (``problem IS NULL``) stay above the parse instead
-    of being pushed down and re-evaluating it.
+    of being pushed down and re-evaluating it.  ``few`` is for callers that
+    stop after some rows: lines are then parsed as they are read.
     """
     table = file_table_name(F.col("file_name"))
     base = lines.select("file_name", "line_no", "value", is_header(F.col("value")).alias("is_header"),
                         table.alias("table_name"))
     if not headers:
         base = base.where(~F.col("is_header") & F.col("table_name").isin(*tables))
-    csv = spread(base).select("*", F.when(~F.col("is_header"), split_record(F.col("value"))).alias("r"))
+    csv = (base if few else spread(base)).select("*", F.when(~F.col("is_header"), split_record(F.col("value"))).alias("r"))
     rec = csv.select("file_name", "line_no", "value", "is_header", "table_name",
                      file_batch_id(F.col("file_name")).alias("batch_id"), *record_fields(F.col("r")))
     known = F.col("table_name").isin(ORDERS_TABLE, COMPLETIONS_TABLE)
-    parsed = rec.select("*", F.when(known & ~F.col("is_header"), payload_json(F.col("payload"))).alias("j"))
-    is_orders = F.col("table_name") == ORDERS_TABLE
-    typed = parsed.select(
-        "*",
-        F.when(is_orders, parse_instant(F.col("j.orderedAt"))).alias("ordered_at"),
-        F.when(~is_orders, parse_instant(F.col("j.completedAt"))).alias("completed_at"))
+    # One schema per table; each line is parsed with that of its own table.
+    read = {t: F.when((F.col("table_name") == t) & ~F.col("is_header"), payload_json(F.col("payload"), t))
+            for t in (ORDERS_TABLE, COMPLETIONS_TABLE) if t in tables}
+    parsed = rec.select("*", *(column.alias(f"json_{t}") for t, column in read.items()))
+    first = {t: F.get(f"json_{t}", F.lit(0)) for t in read}
+    field = lambda name, *of: F.coalesce(F.lit(None), *(first[t][name] for t in of if t in first))
+    both = (ORDERS_TABLE, COMPLETIONS_TABLE)
+    whole = F.coalesce(*((F.size(f"json_{t}") == 2) & F.get(f"json_{t}", F.lit(1))["_end"] for t in read), F.lit(False))
+    fields = parsed.select(*rec.columns, F.struct(
+        whole.alias("is_json"), field("order_id", *both).cast("long").alias("order_id"),
+        field("user_id", ORDERS_TABLE).cast("long").alias("user_id"),
+        field("product_id", ORDERS_TABLE).cast("long").alias("product_id"),
+        field("orderedAt", ORDERS_TABLE).cast("string").alias("orderedAt"),
+        field("completedAt", COMPLETIONS_TABLE).cast("string").alias("completedAt"),
+        field("status", *both).cast("string").alias("status")).alias("j"))
+    typed = fields.select("*", parse_instant(F.col("j.orderedAt")).alias("ordered_at"),
+                          parse_instant(F.col("j.completedAt")).alias("completed_at"))
     instant = F.coalesce(F.col("ordered_at"), F.col("completed_at"))
     problem = (F.when(F.col("is_header"), F.lit(None).cast("string"))
                 .when(~known, F.lit("unknown_table"))
@@ -100,10 +112,8 @@ def lake_records(lines: DataFrame, headers: bool = False,
                 .otherwise(payload_problem(F.col("table_name"), F.col("payload"), F.col("j"), instant)))
     row = F.struct(
         "file_name", "line_no", "batch_id", "table_name", "value", "record_id", "emitted_at", "payload",
-        F.col("j.order_id").alias("order_id"),
-        F.when(is_orders, F.col("j.user_id")).alias("user_id"),
-        F.when(is_orders, F.col("j.product_id")).alias("product_id"),
-        "ordered_at", "completed_at", F.col("j.status").alias("status"),
+        F.col("j.order_id").alias("order_id"), F.col("j.user_id").alias("user_id"),
+        F.col("j.product_id").alias("product_id"), "ordered_at", "completed_at", F.col("j.status").alias("status"),
         problem.alias("problem"), "is_header")
     out = typed.select(F.inline(F.array(row)))
     return out if headers else out.drop("is_header")

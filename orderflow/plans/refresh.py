@@ -25,6 +25,8 @@ from orderflow.functions.envelope import (
 )
 from orderflow.operators.keys import assign_sequential_ids
 from orderflow.plans import lake as lk
+from orderflow.session import stored
+from orderflow.sources.lake_files import landed_files, read_numbered_lines, write_lake_file
 
 # Width of one extraction slice when catching up.
 SLICE_HOURS = 12
@@ -33,39 +35,53 @@ SLICE_HOURS = 12
 # ---------------------------------------------------------------- lake store
 
 class LakeStore:
-    """A writable, append-only lake of batches, kept as Parquet lines.
+    """A writable, append-only lake of numbered batches of text files.
 
-    Each batch is the folder ``batch_id=<n>`` holding the lines
-    (file_name, line_no, value) of that batch's files.  Writing batch n
-    replaces only that folder, so a retried batch replaces itself.
+    Batch n has the files ``orders/<n>_orders.csv`` and
+    ``completed_orders/<n>_completed_orders.csv`` under ``root``.  The orders
+    file is written last.  A batch without it isn't there for readers, so a
+    stopped run takes the same number again and replaces what it left.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def batch_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"batch_id={int(batch_id)}")
+    def file_path(self, batch_id: int, table: str) -> str:
+        return os.path.join(self.root, table, f"{int(batch_id)}_{table}.csv")
 
-    def write_batch(self, batch_id: int, lines: DataFrame) -> None:
-        """Write (or rewrite) one batch's lines."""
-        (lines.select("file_name", "line_no", "value")
-              .write.mode("overwrite").parquet(self.batch_path(batch_id)))
+    def write_batch(self, batch_id: int, orders: DataFrame, completions: DataFrame | None = None) -> None:
+        """Write (or rewrite) the files of one batch from their numbered lines."""
+        if completions is not None:
+            write_lake_file(completions, self.file_path(batch_id, COMPLETIONS_TABLE))
+        write_lake_file(orders, self.file_path(batch_id, ORDERS_TABLE))
+
+    def files(self) -> dict[int, list[str]]:
+        """The files of each complete batch."""
+        files: dict[int, list[str]] = {}
+        for table, name in landed_files(self.spark, self.root):
+            files.setdefault(int(name.split("_")[0]), []).append(os.path.join(self.root, table, name))
+        return {n: paths for n, paths in files.items() if self.file_path(n, ORDERS_TABLE) in paths}
 
     def lines(self) -> DataFrame:
         """All landed lines (file_name, line_no, value); empty before the first batch."""
-        if not _exists(self.spark, self.root):
-            return self.spark.createDataFrame([], schemas.LAKE_LINES)
-        return (self.spark.read.schema(schemas.LAKE_LINES).option("basePath", self.root)
-                .parquet(self.root).select("file_name", "line_no", "value"))
+        return self._read([path for paths in self.files().values() for path in paths])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether batch ``batch_id`` was landed completely."""
-        return _exists(self.spark, os.path.join(self.batch_path(batch_id), "_SUCCESS"))
+        return _exists(self.spark, os.path.join(self.file_path(batch_id, ORDERS_TABLE), "_SUCCESS"))
 
     def batch_lines(self, batch_id: int) -> DataFrame:
         """The lines of one landed batch."""
-        return self.spark.read.schema(schemas.LAKE_LINES).parquet(self.batch_path(batch_id))
+        return self._read(self.files().get(batch_id, []))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return read_numbered_lines(self.spark, paths) if paths else self.spark.createDataFrame([], schemas.LAKE_LINES)
+
+    def next_batch(self, existing: DataFrame | None) -> int:
+        """One more than the largest batch number of any lake file, here or in ``existing``."""
+        before = 1 if existing is None else _scalar(lk.next_batch_id(existing.select("file_name")))
+        return max(before, max(self.files(), default=0) + 1)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -162,7 +178,8 @@ def cursor_missed_rows(orders: DataFrame, completions: DataFrame, lake_lines: Da
     time.  Incremental extraction skips it for good; this lists what a repair
     extract has to land.  Columns: table_name, order_id, cursor_at.
     """
-    records = lk.lake_records(lake_lines).where(F.col("problem").isNull()).persist()
+    records = stored(lk.lake_records(lake_lines).where(F.col("problem").isNull())
+                     .select("table_name", "order_id", "ordered_at", "completed_at"), "landed-rows")
     parts = []
     for table, src, cursor in [(ORDERS_TABLE, orders, "ordered_at"), (COMPLETIONS_TABLE, completions, "completed_at")]:
         landed = records.where(F.col("table_name") == table)
@@ -219,6 +236,14 @@ def land_next_batch(orders: DataFrame, lake_lines: DataFrame, emitted_at_ms: int
 
 # ---------------------------------------------------------------- warehouse
 
+def parsed_rows(lake_lines: DataFrame, tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE)) -> DataFrame:
+    """Typed rows of all records; only invalid ones keep their file, line and text."""
+    records = lk.lake_records(lake_lines, tables=tables)
+    invalid = F.col("problem").isNotNull()
+    return records.select("table_name", "batch_id", "order_id", "user_id", "product_id", "ordered_at", "completed_at",
+                          "problem", *(F.when(invalid, F.col(c)).alias(c) for c in ("file_name", "line_no", "value")))
+
+
 class Warehouse:
     """The two warehouse tables, stored as Parquet and registered for SQL.
 
@@ -226,23 +251,25 @@ class Warehouse:
     recursively, so its columns are exactly the typed warehouse columns.
     Lake batches never change once landed, so after a full build a refresh
     only writes the new batch's folder; rewriting a batch's folder makes a
-    retried batch replace itself.
+    retried batch replace itself.  File sizes follow the data.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files: int = 5,
+    def __init__(self, spark: SparkSession, root: str,
                  orders_table: str = "warehouse_orders", completions_table: str = "warehouse_completed_orders"):
         self.spark = spark
         self.root = root
-        self.files = files
         self.orders_table = orders_table
         self.completions_table = completions_table
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def has_table(self, name: str) -> bool:
+        """Whether table ``name`` was built from the whole lake."""
+        return _exists(self.spark, os.path.join(self.path(name), "_built"))
+
     def exists(self) -> bool:
-        return all(_exists(self.spark, os.path.join(self.path(n), "_built"))
-                   for n in (self.orders_table, self.completions_table))
+        return self.has_table(self.orders_table) and self.has_table(self.completions_table)
 
     def holds(self, batch_id: int) -> bool:
         """Whether both tables have finished writing batch ``batch_id``."""
@@ -250,50 +277,43 @@ class Warehouse:
                    for n in (self.orders_table, self.completions_table))
 
     def _register(self, name: str, schema) -> None:
-        # Dropping an external table keeps its files; re-creating it points the
-        # name at this warehouse's folder and clears cached file listings.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Re-creating the external table points its name at this warehouse's folder
+        # and clears cached file listings.  Dropping it keeps its files.
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table; choose another name for the warehouse table")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=self.path(name), source="parquet", schema=schema,
                                        recursiveFileLookup="true")
 
-    def replace(self, name: str, df: DataFrame, schema) -> None:
-        """Rewrite the whole table ``name`` in ``files`` files and (re)register it with its typed schema."""
-        df.select(*schema.fieldNames()).repartition(self.files).write.mode("overwrite").parquet(self.path(name))
-        self._mark_built(name)
-        self._register(name, schema)
-
-    def _mark_built(self, name: str) -> None:
-        self.spark.createDataFrame([(1,)], "built int").write.mode("overwrite").parquet(
-            os.path.join(self.path(name), "_built"))
-
     def _write_batches(self, name: str, rows: DataFrame, schema, batch_id: int | None) -> None:
         cols = schema.fieldNames()
         if batch_id is None:
-            (rows.select(*cols, "batch_id").repartition(self.files, "batch_id").write.mode("overwrite")
+            (rows.select(*cols, "batch_id").hint("rebalance", "batch_id").write.mode("overwrite")
                  .partitionBy("batch_id").parquet(self.path(name)))
-            self._mark_built(name)
+            self.spark.createDataFrame([(1,)], "built int").write.mode("overwrite").parquet(
+                os.path.join(self.path(name), "_built"))
         else:
-            (rows.select(*cols).coalesce(self.files).write.mode("overwrite")
+            (rows.select(*cols).hint("rebalance").write.mode("overwrite")
                  .parquet(os.path.join(self.path(name), f"batch_id={int(batch_id)}")))
         self._register(name, schema)
 
-    def rebuild(self, lake_lines: DataFrame, quarantine: str | None = None, batch_id: int | None = None) -> None:
-        """Build both tables from ``lake_lines``: the whole lake, or only batch ``batch_id``.
+    def rebuild(self, lake_lines: DataFrame, quarantine: str | None = None, batch_id: int | None = None,
+                tables: tuple[str, ...] = (ORDERS_TABLE, COMPLETIONS_TABLE)) -> None:
+        """Build ``tables`` from ``lake_lines``: the whole lake, or only batch ``batch_id``.
 
+        The lines are parsed once, into typed rows that all outputs read.
         Invalid records go to ``quarantine`` (per batch) when a folder is given.
         """
-        records = lake_lines if "problem" in lake_lines.columns else lk.lake_records(lake_lines)
-        records = records.persist()
+        records = stored(parsed_rows(lake_lines, tables), "parsed-lake")
         valid = records.where(F.col("problem").isNull())
-        orders = valid.where(F.col("table_name") == ORDERS_TABLE)
-        done = valid.where(F.col("table_name") == COMPLETIONS_TABLE)
-        self._write_batches(self.orders_table, orders, schemas.WAREHOUSE_ORDERS, batch_id)
-        self._write_batches(self.completions_table, done, schemas.WAREHOUSE_COMPLETIONS, batch_id)
+        for table, name, schema in ((ORDERS_TABLE, self.orders_table, schemas.WAREHOUSE_ORDERS),
+                                    (COMPLETIONS_TABLE, self.completions_table, schemas.WAREHOUSE_COMPLETIONS)):
+            if table in tables:
+                self._write_batches(name, valid.where(F.col("table_name") == table), schema, batch_id)
         if quarantine:
-            bad = lk.lake_rejects(records)
             target = quarantine if batch_id is None else os.path.join(quarantine, f"batch_id={int(batch_id)}")
-            bad.write.mode("overwrite").parquet(target)
-        records.unpersist()
+            lk.lake_rejects(records).hint("rebalance").write.mode("overwrite").parquet(target)
 
     def orders(self) -> DataFrame:
         return self.spark.table(self.orders_table)
@@ -315,11 +335,10 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     the caller already knows it.  A cycle that stopped after landing its batch
     is finished first, so its rows are not extracted again.
     """
-    lines = lake_lines_of(existing_lines, store)
     built = warehouse.exists()
     if not built:
-        warehouse.rebuild(lines)
-    batch = batch_id if batch_id is not None else _scalar(lk.next_batch_id(lines.select("file_name")))
+        warehouse.rebuild(lake_lines_of(existing_lines, store))
+    batch = batch_id if batch_id is not None else store.next_batch(existing_lines)
     if built and store.has_batch(batch - 1) and not warehouse.holds(batch - 1):
         warehouse.rebuild(store.batch_lines(batch - 1), batch_id=batch - 1)
     new_orders = _incremental(orders.select("order_id", "user_id", "product_id", "ordered_at", "status"),
@@ -333,7 +352,7 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     order_lines = _file_lines(new_orders, orders_empty, export_envelope, emitted_at_ms, batch, ORDERS_TABLE)
     done_lines = _file_lines(new_done, done_empty, export_completion_envelope, emitted_at_ms, batch,
                              COMPLETIONS_TABLE)
-    store.write_batch(batch, order_lines.unionByName(done_lines))
+    store.write_batch(batch, order_lines, done_lines)
     landed = store.batch_lines(batch)
     warehouse.rebuild(landed, batch_id=batch)
     if orders_empty is None:

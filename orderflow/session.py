@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # aggregates from runtime sizes, coalesces small shuffle partitions and splits
@@ -78,3 +78,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "orderflow-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back.
+
+    Later steps read the stored rows, so they are computed once, and a lost
+    executor costs only the tasks that it was running.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ import os
 
 from orderflow.operators.catalog import build_catalog
 from orderflow.sources.lake_files import (
-    latest_landed_file, read_lake_dir, read_name_lists, read_numbered_lines, write_lake_files,
+    latest_landed_file, read_lake_dir, read_name_lists, read_numbered_lines, write_lake_file,
 )
 from orderflow.sources.tables import read_table
 
@@ -12,7 +12,10 @@ from orderflow.sources.tables import read_table
 def test_lake_lines_round_trip(spark, data_root, scratch):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "lake_lines")
     out = os.path.join(scratch, "lake")
-    write_lake_files(lines, out)
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())[:6]
+    lines = lines.where(lines.file_name.isin(files)).repartition(4)
+    for name in files:
+        write_lake_file(lines.where(lines.file_name == name), os.path.join(out, name))
     back = read_lake_dir(spark, out)
     assert sorted(back.collect()) == sorted(lines.select("file_name", "line_no", "value").collect())
     latest = latest_landed_file(spark, out).collect()

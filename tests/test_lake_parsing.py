@@ -53,6 +53,21 @@ def test_valid_invalid_and_headers(spark):
     assert lk.latest_lake_file(lines).first().file_name == "2_orders.csv"
 
 
+def test_payloads_are_one_json_object(spark):
+    # Payloads below are made up for the test, most of them deliberately corrupted.
+    good = '{"order_id":1,"user_id":2,"product_id":3,"orderedAt":"' + T0 + '"}'
+    orders = {good: None, good + " trailing}": "malformed_json", good.replace('"', "'"): "malformed_json",
+              good + ',{"a":1}': "malformed_json", good + "] x": "malformed_json", good[:40]: "malformed_json",
+              "5": "not_json_object", "{}": "bad_order_id", good.replace("1,", "1.0,"): "bad_order_id",
+              good.replace("{", '{"status":{"a":[1]},', 1): None}
+    done = '{"order_id":1,"completedAt":"' + T0 + '"'
+    completions = {done + ',"user_id":"any text"}': None, done + "} x}": "malformed_json"}
+    rows = [(f"1_{table}.csv", i, 'id,1,"' + payload.replace('"', '""') + '"')
+            for table, payloads in (("orders", orders), ("completed_orders", completions)) for i, payload in enumerate(payloads)]
+    found = {(r.table_name, r.payload): r.problem for r in lk.lake_records(_lines(spark, rows)).collect()}
+    assert found == {("orders", p): why for p, why in orders.items()} | {("completed_orders", p): why for p, why in completions.items()}
+
+
 def test_batch_numbers_compare_as_numbers(spark):
     lines = _lines(spark, [("9_orders.csv", 1, HEADER), ("10_orders.csv", 1, HEADER)])
     assert lk.next_batch_id(lines).first().batch_id == 11

@@ -12,8 +12,10 @@ from orderflow.functions.envelope import HEADER
 from orderflow.functions.messages import decode_view_value
 from orderflow.operators import orders as ops
 from orderflow.operators.keys import assign_sequential_ids
+from orderflow.plans import jobs
 from orderflow.plans import lake as lk
 from orderflow.plans import refresh as rf
+from orderflow.sources.lake_files import read_lake_dir
 
 D = dt.datetime(2026, 3, 1)
 
@@ -135,6 +137,56 @@ def test_cycle_stopped_after_landing_is_finished_by_the_next(spark, scratch, mon
     assert sorted(r.order_id for r in again.completions().collect()) == [2, 3, 77]
 
 
+def test_batch_stopped_between_its_files_is_taken_again(spark, scratch, monkeypatch):
+    o, c = _orders(spark), _completions(spark)
+    store = rf.LakeStore(spark, os.path.join(scratch, "lake"))
+    wh = lambda: rf.Warehouse(spark, os.path.join(scratch, "wh"), orders_table="half_o", completions_table="half_c")
+    write = rf.write_lake_file
+
+    def stop(lines, path):
+        if path.endswith("_orders.csv") and "completed" not in path:
+            raise RuntimeError("stopped")
+        write(lines, path)
+
+    monkeypatch.setattr(rf, "write_lake_file", stop)
+    with pytest.raises(RuntimeError):
+        rf.refresh_warehouse(o, c, None, store, wh(), 1)
+    assert os.path.exists(store.file_path(1, "completed_orders")) and store.lines().count() == 0
+    monkeypatch.setattr(rf, "write_lake_file", write)
+    rows = rf.refresh_warehouse(o, c, None, store, wh(), 2)
+    assert sorted(r.order_id for r in rows.collect()) == [1, 2, 3, 5, 6] and list(store.files()) == [1]
+    lake = read_lake_dir(spark, store.root)
+    assert sorted(lake.collect()) == sorted(store.lines().collect())
+    assert lake.where(F.col("line_no") == 1).select("value").distinct().collect() == [(HEADER,)]
+    assert {r.file_name: r.lines for r in lk.lake_file_inventory(lake).collect()} == {"1_orders.csv": 6, "1_completed_orders.csv": 4}
+
+
+def test_warehouse_keeps_managed_tables_of_its_name(spark, scratch):
+    spark.range(3).write.mode("overwrite").saveAsTable("kept_managed")
+    wh = rf.Warehouse(spark, scratch, orders_table="kept_managed", completions_table="unused")
+    with pytest.raises(ValueError):
+        wh.rebuild(spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES))
+    assert spark.table("kept_managed").count() == 3
+
+
+def test_catalog_rerun_with_more_names(spark, scratch):
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    for count in (8, 10):
+        names = [("tools", i, f"name {i}") for i in range(count)]
+        spark.createDataFrame(names, schemas.CATALOG_NAMES).write.mode("overwrite").parquet(f"{data}/catalog_names.parquet")
+        rows = jobs.run_build_catalog(spark, data, out_dir=out).collect()
+        assert sorted(r.name for r in rows) == sorted(name for *_, name in names)
+        assert sorted(r.product_id for r in rows) == list(range(1, count + 1))
+
+
+def test_preview_reads_the_table_or_a_few_records(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    parsed = jobs.run_warehouse_preview(spark, data, n=7, out_dir=scratch).collect()
+    table = set(jobs.run_clean_lake_orders(spark, data, out_dir=scratch).collect())
+    again = jobs.run_warehouse_preview(spark, os.path.join(scratch, "no data"), n=7, out_dir=scratch).collect()
+    assert len(parsed) == len(again) == 7 and set(parsed) | set(again) <= table
+
+
 def test_catch_up_equals_one_refresh_and_resumes(spark, scratch):
     o, c = _orders(spark), _completions(spark)
     seed = spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES)

@@ -5,6 +5,7 @@ import os
 from orderflow.plans import jobs
 from orderflow.plans import lake as lk
 from orderflow.plans import refresh as rf
+from orderflow.session import stored
 from orderflow.sources.tables import ShopTables
 
 
@@ -27,10 +28,22 @@ def test_extraction_cursor_reaches_the_scan(spark, data_root):
 
 def test_each_lake_line_is_parsed_once(spark, data_root):
     t = ShopTables(spark, os.path.join(data_root, "sf0.01"))
-    for df in [lk.clean_lake_orders(t.lake_lines), lk.lake_rejects(t.lake_lines),
-               lk.lake_file_inventory(t.lake_lines)]:
+    # One JSON schema for each table that is read; a line is parsed with that of its own table.
+    for df, tables in [(lk.clean_lake_orders(t.lake_lines), 1), (lk.lake_rejects(t.lake_lines), 2),
+                       (lk.lake_file_inventory(t.lake_lines), 2), (rf.parsed_rows(t.lake_lines), 2)]:
         plan = _plan(df)
-        assert plan.count("from_json(") == 1 and plan.count("from_csv(") == 1
+        assert plan.count("from_json(") == tables and plan.count("from_csv(") == 1
+
+
+def test_warehouse_outputs_share_one_parse(spark, data_root, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(rf, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    w = rf.Warehouse(spark, scratch, orders_table="plan_o", completions_table="plan_c")
+    w.rebuild(ShopTables(spark, os.path.join(data_root, "sf0.001")).lake_lines, quarantine=w.path("rejects"))
+    assert len(written) == 1 and "from_json" not in _plan(w.orders())
+    # Valid rows are stored without their text.
+    assert written[0].where("problem is null and value is not null").count() == 0
+    assert w.orders().count() + w.completions().count() == written[0].where("problem is null").count()
 
 
 def test_views_are_aggregated_before_the_category_join(spark, data_root):
