@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from orderflow import schemas
 from orderflow.functions.envelope import COMPLETIONS_TABLE, ORDERS_TABLE
-from orderflow.operators import catalog, constraints, order_metrics, orders, pairs, view_metrics
+from orderflow.operators import catalog, constraints, order_metrics, orders, pairs, view_metrics, visits
 from orderflow.plans import lake as lk
 from orderflow.plans import refresh as rf
 from orderflow.session import stored, work_dir
@@ -277,6 +277,20 @@ def run_approx_distinct_viewers_per_product(spark, data_dir):
     return view_metrics.approx_distinct_viewers_per_product(_t(spark, data_dir).view_messages)
 
 
+def run_view_sessions(spark, data_dir):
+    return visits.view_sessions(_t(spark, data_dir).view_messages)
+
+
+def run_attribute_orders_to_views(spark, data_dir):
+    t = _t(spark, data_dir)
+    return visits.attribute_orders_to_views(t.order_rows, t.view_messages)
+
+
+def run_also_viewed_products(spark, data_dir):
+    t = _t(spark, data_dir)
+    return visits.also_viewed_products(t.view_messages, t.product_rows)
+
+
 # ---------------------------------------------------------------- lake
 
 def run_parse_lake_envelopes(spark, data_dir):
