@@ -19,6 +19,7 @@ from orderflow.functions.envelope import COMPLETIONS_TABLE, ORDERS_TABLE
 from orderflow.operators import catalog, constraints, order_metrics, orders, pairs, view_metrics, visits
 from orderflow.plans import lake as lk
 from orderflow.plans import refresh as rf
+from orderflow.plans import upkeep
 from orderflow.session import stored, work_dir
 from orderflow.sources.jdbc import JdbcTable
 from orderflow.sources.tables import ShopTables
@@ -433,11 +434,36 @@ def run_catch_up_refresh(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS,
     return rf.catch_up_refresh(t.order_rows, t.completion_rows, t.lake_lines, store, w, emitted_at_ms)
 
 
+def run_compact_lake(spark, data_dir, out_dir: str | None = None):
+    """Rewrite the lake as few large files with one copy of each record; return its records."""
+    store = rf.LakeStore(spark, os.path.join(out_dir or work_dir(spark, "compacted"), "lake"))
+    upkeep.compact_lake(store, _t(spark, data_dir).lake_lines)
+    return lk.parse_lake_envelopes(store.lines()).select("table_name", "record_id", "emitted_at", "payload")
+
+
+def run_repair_extract(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS, out_dir: str | None = None):
+    """Land source rows that were committed late as an extra batch, and bring the warehouse up to date."""
+    t = _t(spark, data_dir)
+    out = out_dir or work_dir(spark, "repair")
+    return upkeep.repair_extract(t.order_rows, t.completion_rows, t.lake_lines, rf.LakeStore(spark, os.path.join(out, "lake")),
+                                 rf.Warehouse(spark, os.path.join(out, "warehouse")), emitted_at_ms)
+
+
+def run_erase_users(spark, data_dir, users: tuple[int, ...] = (1,), out_dir: str | None = None):
+    """Write all tables without the given users' rows, rebuild the warehouse from the remaining lake, and report."""
+    t = _t(spark, data_dir)
+    out = out_dir or work_dir(spark, "erasure")
+    names = ("members", "order_rows", "order_requests", "completion_rows", "view_messages", "lake_lines")
+    report = upkeep.erase_users({name: getattr(t, name) for name in names}, list(users), out)
+    rf.Warehouse(spark, os.path.join(out, "warehouse")).rebuild(_t(spark, out).lake_lines)
+    return report
+
+
 def run_merge_order_state(spark, data_dir, out_dir: str | None = None):
     """Merge the lake's records into the order-state table and return its published view.
 
-    Rerunning with the same ``out_dir`` merges into the previous version,
-    which changes nothing for the same lake.
+    Rerunning with the same ``out_dir`` merges into the same table, which
+    changes nothing for the same lake.
     """
     store = rf.OrderStateStore(spark, os.path.join(out_dir or work_dir(spark, "order-state"), "state"))
     merged = store.merge(rf.order_state_updates(_t(spark, data_dir).lake_lines))

@@ -153,14 +153,15 @@ WHERE value <> '"_airbyte_ab_id",_airbyte_emitted_at,_airbyte_data'
 """
 
 
-def parse_lake_envelopes(lines: DataFrame) -> DataFrame:
-    """Every non-header line as an envelope: batch, table, record id, emit time, payload text."""
+def parse_lake_envelopes(lines: DataFrame, with_value: bool = False) -> DataFrame:
+    """Every non-header line as an envelope: batch, table, record id, emit time, payload text; on request the raw line."""
+    value = ["value"] if with_value else []
     split = (spread(lines.where(~is_header(F.col("value"))))
-             .select("file_name", "line_no", split_record(F.col("value")).alias("r")))
+             .select("file_name", "line_no", *value, split_record(F.col("value")).alias("r")))
     return split.select("file_name", "line_no",
                         file_batch_id(F.col("file_name")).alias("batch_id"),
                         file_table_name(F.col("file_name")).alias("table_name"),
-                        *record_fields(F.col("r"))[:3])
+                        *record_fields(F.col("r"))[:3], *value)
 
 
 # ---------------------------------------------------------------- warehouse tables

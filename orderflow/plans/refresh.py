@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ class LakeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        if not _exists(spark, root) and _exists(spark, self._ready):
+            _rename(spark, self._ready, root)  # a replacement that stopped half-way
+
+    @property
+    def _ready(self) -> str:
+        return f"{self.root}.ready"
+
+    def replace_with(self, fresh: LakeStore) -> None:
+        """Put the complete lake ``fresh`` in this one's place; the old files stay beside it."""
+        aside = f"{self.root}.before-{uuid.uuid4().hex}"
+        if _exists(self.spark, self._ready):
+            _rename(self.spark, self._ready, f"{aside}-unused")  # prepared by a run that stopped before the switch
+        _rename(self.spark, fresh.root, self._ready)
+        if _exists(self.spark, self.root):
+            _rename(self.spark, self.root, aside)
+        _rename(self.spark, self._ready, self.root)
 
     def file_path(self, batch_id: int, table: str) -> str:
         return os.path.join(self.root, table, f"{int(batch_id)}_{table}.csv")
@@ -91,6 +108,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _rename(spark: SparkSession, path: str, to: str) -> None:
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(to)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def lake_lines_of(existing: DataFrame | None, store: LakeStore) -> DataFrame:
     """The lake as one frame of lines: lines landed before (if any) plus the store's."""
     landed = store.lines()
@@ -315,6 +339,12 @@ class Warehouse:
             target = quarantine if batch_id is None else os.path.join(quarantine, f"batch_id={int(batch_id)}")
             lk.lake_rejects(records).hint("rebalance").write.mode("overwrite").parquet(target)
 
+    def finish(self, store: LakeStore) -> None:
+        """Write the store's last batch if the tables don't hold it yet."""
+        last = max(store.files(), default=0)
+        if last and not self.holds(last):
+            self.rebuild(store.batch_lines(last), batch_id=last)
+
     def orders(self) -> DataFrame:
         return self.spark.table(self.orders_table)
 
@@ -454,44 +484,34 @@ def merge_order_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 class OrderStateStore:
-    """The keyed order-state table as immutable versions ``v=<n>`` under ``root``.
+    """The keyed order-state table, partitioned by ranges of ``order_id``.
 
-    A merge reads the newest complete version and writes the next one, so a
-    failed merge leaves the previous version in place and readers never see
-    a half-written table.
+    New orders have new ids and completions mostly follow soon, so a batch
+    touches few partitions.  A merge reads and rewrites only these; Spark swaps
+    them in when the whole write has succeeded.  Merging a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ids_per_partition: int = 10_000_000):
         self.spark = spark
         self.root = root
+        self.ids_per_partition = ids_per_partition
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v={versions[-1]}"))
+    def table(self) -> DataFrame | None:
+        """The state of all orders, or None before the first merge."""
+        return self.spark.read.parquet(self.root) if _exists(self.spark, os.path.join(self.root, "_SUCCESS")) else None
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` into the newest version, write it as the next version and return it."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged = merge_order_state(self.latest(), updates)
-        target = os.path.join(self.root, f"v={nxt}")
-        merged.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        """Merge ``updates`` by order id and return the state table."""
+        id_range = F.floor(F.col("order_id") / self.ids_per_partition).alias("id_range")
+        updates = stored(updates.select("*", id_range), "state-updates")
+        touched = [r.id_range for r in updates.select("id_range").distinct().collect()]
+        state = self.table()
+        merged = merge_order_state(None if state is None else state.where(F.col("id_range").isin(touched)), updates)
+        # Kept apart from the table, which must not be read while it is overwritten.
+        merged = stored(merged.select("*", id_range), "merged-state")
+        (merged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("id_range").parquet(self.root))
+        return self.spark.read.parquet(self.root)
 
 
 def order_state_view(state: DataFrame) -> DataFrame:

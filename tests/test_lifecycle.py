@@ -228,7 +228,19 @@ def test_order_state_store_rerun_changes_nothing(spark, scratch):
     second = sorted(rf.order_state_view(store.merge(rf.order_state_updates(lines))).collect())
     # order 4 has no order time, so its landed record is invalid and it has no state row
     assert first == second and len(first) == 5
-    assert store._versions() == [1, 2]
+
+
+def test_merge_rewrites_touched_partitions_only(spark, scratch):
+    o = _orders(spark)
+    store = rf.OrderStateStore(spark, os.path.join(scratch, "state"), ids_per_partition=2)
+    land = lambda rows, batch: rf.order_state_updates(rf.batch_file_lines(rf.export_envelope(rows, batch), batch, "orders"))
+    files = lambda: {r[0] for r in spark.read.parquet(store.root).select("_metadata.file_path").distinct().collect()}
+    store.merge(land(o, 10))
+    before = files()
+    state = store.merge(land(o.where("order_id = 6").withColumn("user_id", F.lit(77)), 20))
+    changed = files() - before
+    assert len(changed) == 1 and "id_range=3" in changed.pop() and len(before & files()) == len(before) - 1
+    assert {r.order_id: r.user_id for r in state.collect()} == {1: 10, 2: 10, 3: 11, 5: 99, 6: 77}
 
 
 def test_cursor_missed_rows_lists_late_commits(spark, scratch):
