@@ -168,3 +168,64 @@ def daily_pending_backlog(orders: DataFrame, completions: DataFrame) -> DataFram
     placed_to_date = F.sum("placed").over(upto)
     return daily.select("day", placed_to_date.cast("long").alias("placed_to_date"),
                         (placed_to_date - F.sum("closed").over(upto)).cast("long").alias("backlog"))
+
+
+COMPLETION_SLA_BREACHES_SQL = """
+SELECT CAST(o.ordered_at AT TIME ZONE 'UTC' AS DATE) AS day, p.category, count(*) AS orders,
+       count(*) FILTER (WHERE c.completed_at - o.ordered_at > INTERVAL 24 HOUR) AS completed_late,
+       count(*) FILTER (WHERE c.order_id IS NULL AND TIMESTAMPTZ '2026-03-31 00:00:00+00' - o.ordered_at > INTERVAL 24 HOUR) AS overdue
+FROM order_rows o
+LEFT JOIN completion_rows c ON c.order_id = o.order_id
+LEFT JOIN product_rows p ON p.product_id = o.product_id
+WHERE o.ordered_at IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def completion_sla_breaches(orders: DataFrame, completions: DataFrame, products: DataFrame, now, limit_hours: int = 24) -> DataFrame:
+    """Per order day and category: orders, those completed after the time limit, and those still pending after it.
+
+    An order is overdue when it has no completion and ``now`` is past its
+    limit.  Orders are summed per product before the products are joined.
+    """
+    done = completions.select("order_id", "completed_at", F.lit(True).alias("done"))
+    late = lambda end: F.unix_micros(end) - F.unix_micros("ordered_at") > limit_hours * 3_600_000_000
+    per_product = (orders.where(F.col("ordered_at").isNotNull()).join(done, "order_id", "left")
+                   .groupBy(F.to_date("ordered_at").alias("day"), "product_id")
+                   .agg(F.count(F.lit(1)).alias("orders"), F.count_if(late("completed_at")).alias("completed_late"),
+                        F.count_if(F.col("done").isNull() & late(F.lit(now).cast("timestamp"))).alias("overdue")))
+    return (per_product.join(products.select("product_id", "category"), "product_id", "left").groupBy("day", "category")
+            .agg(*(F.sum(c).alias(c) for c in ("orders", "completed_late", "overdue"))))
+
+
+COHORT_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ordered_at AT TIME ZONE 'UTC') AS DATE) AS week FROM order_rows
+           WHERE ordered_at IS NOT NULL),
+f AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w),
+c AS (SELECT cohort_week, count(DISTINCT user_id) AS buyers FROM f GROUP BY cohort_week),
+g AS (SELECT cohort_week, buyers, unnest(range(0, (SELECT max(week) FROM w) - cohort_week + 1, 7)) // 7 AS weeks_later FROM c)
+SELECT g.cohort_week, CAST(g.weeks_later AS INTEGER) AS weeks_later, buyers, count(f.user_id) AS active, count(f.user_id) / buyers AS retention
+FROM g LEFT JOIN f ON f.cohort_week = g.cohort_week AND f.week - f.cohort_week = 7 * g.weeks_later
+GROUP BY g.cohort_week, g.weeks_later, buyers
+"""
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Of the users who first ordered in a week, how many ordered again in each later week.
+
+    Weeks start on Monday.  A user's orders are first reduced to the weeks they fall in.
+    """
+    week = F.to_date(F.date_trunc("week", "ordered_at"))
+    weeks = orders.where(F.col("ordered_at").isNotNull()).groupBy("user_id", week.alias("week")).agg(F.lit(1).alias("one"))
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = weeks.withColumn("cohort_week", first).groupBy("cohort_week", later.alias("weeks_later"), "week").agg(F.count("*").alias("active"))
+    # From here on there is one row per pair of weeks.
+    per_cohort = active.groupBy("cohort_week").agg(
+        F.max("week").alias("last"), F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).alias("buyers"),
+        F.map_from_entries(F.collect_list(F.struct("weeks_later", "active"))).alias("by_week"))
+    last = per_cohort.agg(F.max("last").alias("last_week"))
+    span = F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int"))
+    return (per_cohort.join(F.broadcast(last)).select("cohort_week", F.explode(span).alias("weeks_later"), "buyers", "by_week")
+            .select("cohort_week", "weeks_later", "buyers", F.coalesce(F.col("by_week")[F.col("weeks_later")], F.lit(0)).alias("active"))
+            .withColumn("retention", F.col("active") / F.col("buyers")))

@@ -133,3 +133,27 @@ def also_viewed_products(messages: DataFrame, products: DataFrame, top: int = 10
     best = Window.partitionBy("product_id").orderBy(F.desc("common_viewers"), "also_viewed_id")
     return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("product_id", "rank", "also_viewed_id", "common_viewers"))
+
+
+SESSION_FUNNEL_SQL = DECODED_VIEWS_SQL + """,
+e AS (
+  SELECT user_id, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, topic AS kind FROM decoded
+  UNION ALL
+  SELECT user_id, CAST(ordered_at AT TIME ZONE 'UTC' AS DATE), 'order' FROM order_rows WHERE ordered_at IS NOT NULL)
+SELECT user_id, day, count(*) FILTER (WHERE kind = 'productview') AS product_views,
+       count(*) FILTER (WHERE kind = 'orderview') AS order_views, count(*) FILTER (WHERE kind = 'order') AS orders
+FROM e WHERE user_id IN (SELECT user_id FROM members) GROUP BY user_id, day
+"""
+
+
+def session_funnel(members: DataFrame, messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Product views, order-status views and orders of each member and day.
+
+    All three are counted in one aggregate, which sums up busy members before any shuffle.
+    """
+    views = decoded_messages(messages).select("user_id", F.to_date("timestamp").alias("day"), F.col("topic").alias("kind"))
+    placed = orders.where(F.col("ordered_at").isNotNull()).select("user_id", F.to_date("ordered_at").alias("day"), F.lit("order").alias("kind"))
+    of = lambda kind, name: F.count_if(F.col("kind") == kind).alias(name)
+    days = views.unionByName(placed).groupBy("user_id", "day").agg(
+        of(PRODUCT_VIEW_TOPIC, "product_views"), of(ORDER_VIEW_TOPIC, "order_views"), of("order", "orders"))
+    return days.join(members.select("user_id"), "user_id", "left_semi")

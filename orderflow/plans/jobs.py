@@ -13,6 +13,7 @@ import datetime as _dt
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderflow import schemas
 from orderflow.functions.envelope import COMPLETIONS_TABLE, ORDERS_TABLE
@@ -30,6 +31,9 @@ DEFAULT_EMIT_MS = 1775001600000
 # Clock of the registered completion job.
 DEFAULT_NOW = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
+# Clock of the registered order cycle and of its time limits.
+CYCLE_CLOCK = _dt.datetime(2026, 3, 31, tzinfo=_dt.timezone.utc)
+
 
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
     return ShopTables(spark, data_dir)
@@ -152,6 +156,15 @@ def run_daily_pending_backlog(spark, data_dir):
     return order_metrics.daily_pending_backlog(t.order_rows, t.completion_rows)
 
 
+def run_completion_sla_breaches(spark, data_dir, now=CYCLE_CLOCK, limit_hours: int = 24):
+    t = _t(spark, data_dir)
+    return order_metrics.completion_sla_breaches(t.order_rows, t.completion_rows, t.product_rows, now, limit_hours)
+
+
+def run_cohort_retention(spark, data_dir):
+    return order_metrics.cohort_retention(_t(spark, data_dir).order_rows)
+
+
 # ---------------------------------------------------------------- catalog
 
 def run_clean_catalog_names(spark, data_dir):
@@ -172,6 +185,25 @@ def run_build_catalog(spark, data_dir, seed: int = 42, out_dir: str | None = Non
     return result
 
 
+def run_sync_catalog(spark, data_dir, out_dir: str | None = None, target: JdbcTable | None = None):
+    """Add the list names that the products table lacks, and return all products.
+
+    New products are recorded in ``out_dir``, so a rerun against the same
+    folder adds none twice.  With ``target``, the products table of the
+    database, recorded products that it doesn't have yet are inserted.
+    """
+    t = _t(spark, data_dir)
+    path = os.path.join(out_dir or work_dir(spark, "catalog-sync"), "added_products")
+    products = t.product_rows if target is None else target.read(spark).select(*schemas.PRODUCTS.fieldNames())
+    if rf._exists(spark, path):
+        products = products.unionByName(spark.read.parquet(path)).dropDuplicates(["product_id"])
+    new = stored(catalog.new_products(t.catalog_names, products), "new-products")
+    new.write.mode("append").parquet(path)
+    if target is not None:
+        target.append_once(spark.read.parquet(path), "product_id")
+    return products.withColumn("added", F.lit(False)).unionByName(new.withColumn("added", F.lit(True)))
+
+
 # ---------------------------------------------------------------- keyed pairs
 
 def run_digit_keys(spark, data_dir):
@@ -287,6 +319,11 @@ def run_attribute_orders_to_views(spark, data_dir):
     return visits.attribute_orders_to_views(t.order_rows, t.view_messages)
 
 
+def run_session_funnel(spark, data_dir):
+    t = _t(spark, data_dir)
+    return visits.session_funnel(t.members, t.view_messages, t.order_rows)
+
+
 def run_also_viewed_products(spark, data_dir):
     t = _t(spark, data_dir)
     return visits.also_viewed_products(t.view_messages, t.product_rows)
@@ -425,6 +462,28 @@ def run_refresh_warehouse(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS,
     return rf.refresh_warehouse(t.order_rows, t.completion_rows, t.lake_lines, store, w, emitted_at_ms)
 
 
+def run_order_cycle(spark, data_dir, now=CYCLE_CLOCK, emitted_at_ms: int = DEFAULT_EMIT_MS, out_dir: str | None = None):
+    """Take in order requests, complete all pending orders, and land both as one lake batch; return its records.
+
+    The steps run in sequence on the tables in ``data_dir`` and what earlier
+    runs added in ``out_dir``.  After a stop, a rerun against the same folder
+    goes on where it stopped; a rerun without new requests lands no record.
+    """
+    t = _t(spark, data_dir)
+    out = out_dir or work_dir(spark, "order-cycle")
+    taken = run_append_orders(spark, data_dir, now, out_dir=out)
+    all_orders = t.order_rows.unionByName(taken.drop("request_id"))
+    path = os.path.join(out, "completions")
+    existing = t.completion_rows.unionByName(spark.read.parquet(path)) if rf._exists(spark, path) else t.completion_rows
+    stored(orders.complete_pending_orders(all_orders, existing, now), "completions").write.mode("append").parquet(path)
+    store = rf.LakeStore(spark, os.path.join(out, "lake"))
+    warehouse = rf.Warehouse(spark, os.path.join(out, "warehouse"))
+    landed = rf.refresh_cycle(all_orders, t.completion_rows.unionByName(spark.read.parquet(path)), t.lake_lines, store, warehouse, emitted_at_ms)
+    records = lk.lake_records(store.batch_lines(landed["batch_id"]))
+    return records.select("batch_id", "table_name", "order_id", "user_id", "product_id",
+                          F.coalesce("ordered_at", "completed_at").alias("occurred_at"), "status")
+
+
 def run_catch_up_refresh(spark, data_dir, emitted_at_ms: int = DEFAULT_EMIT_MS, out_dir: str | None = None):
     """Refresh cycles of one 12-hour slice each until the lake has caught up."""
     t = _t(spark, data_dir)

@@ -92,3 +92,35 @@ def test_erasure_by_hand(spark, scratch):
     assert [r.order_id for r in spark.table("warehouse_orders").collect()] == [11]
     again = jobs.run_erase_users(spark, f"{scratch}/out", out_dir=f"{scratch}/again")
     assert all(r.erased == 0 for r in again.collect())
+
+
+def test_order_cycle_resumes_and_repeats_nothing(spark, data_root, scratch, monkeypatch):
+    data = os.path.join(data_root, "sf0.001")
+    t = ShopTables(spark, data)
+    land = rf.LakeStore.write_batch
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(rf.LakeStore, "write_batch", stop)
+    with pytest.raises(RuntimeError):
+        jobs.run_order_cycle(spark, data, out_dir=scratch)
+    monkeypatch.setattr(rf.LakeStore, "write_batch", land)
+    batch = jobs.run_order_cycle(spark, data, out_dir=scratch).collect()
+    taken = spark.read.parquet(f"{scratch}/orders").drop("request_id")
+    done = t.completion_rows.unionByName(spark.read.parquet(f"{scratch}/completions"))
+    everything = t.order_rows.unionByName(taken)
+    assert done.select("order_id").distinct().count() == done.count() and not set(r[0] for r in everything.select("order_id").collect()) - set(
+        r.order_id for r in done.collect())
+    want = [("orders", *r) for r in rf.extract_new_orders(everything, t.lake_lines).collect()]
+    want += [("completed_orders", r.order_id, None, None, r.completed_at, r.status) for r in rf.extract_new_completions(done, t.lake_lines).collect()]
+    assert sorted((tuple(r)[1:] for r in batch), key=str) == sorted(want, key=str) and len({r.batch_id for r in batch}) == 1
+    assert jobs.run_order_cycle(spark, data, out_dir=scratch).count() == 0
+
+
+def test_catalog_sync_adds_names_once(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    first = jobs.run_sync_catalog(spark, data, out_dir=scratch)
+    added = first.where("added").count()
+    again = jobs.run_sync_catalog(spark, data, out_dir=scratch)
+    assert added > 0 and again.where("added").count() == 0 and again.count() == first.count()
