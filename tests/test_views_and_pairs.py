@@ -60,7 +60,7 @@ def _events(spark, rows):
 
 
 def test_keyed_operators(spark):
-    # Ten pairs in groups of four, three, two and one, with a repeated value and odd keys.
+    # Keys that write one item in several ways, or have no digits; repeated, missing and comma-separated values.
     e = _events(spark, [("7", "🍎", 1, 1), ("k7", "🍌", 2, 2), ("7", "🍎", None, 3), ("07", "b", 1, 12),
                         ("8", "a,b,,c", 1, 4), ("8", None, 2, 5), (None, "z", 1, 6), ("x", "y", 1, 7),
                         ("9", "B", 0, 8), ("9", "a", 1, 9)])
