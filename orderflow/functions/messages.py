@@ -54,10 +54,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def decoded_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Valid, distinct messages as topic, partition, offset, timestamp, user_id, item_id.
 
-    Values are decoded first, so the shuffle that removes repeats moves two numbers and no text.
+    Values are about as long as the two numbers they hold, so removing repeats
+    first costs no more shuffling, and it spreads the decoding over all tasks.
     """
     m = messages
     if topic is not None:
         m = m.where(F.col("topic") == topic)
-    d = m.select("topic", "partition", "offset", "timestamp", decode_view_value(F.col("value")).alias("v"))
-    return distinct_messages(d.where(F.col("v").isNotNull()).select("topic", "partition", "offset", "timestamp", "v.*"))
+    m = distinct_messages(m.select("topic", "partition", "offset", "timestamp", "value"))
+    d = m.select("topic", "partition", "offset", "timestamp",
+                 decode_view_value(F.col("value")).alias("v"))
+    return d.where(F.col("v").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp",
+        F.col("v.user_id").alias("user_id"), F.col("v.item_id").alias("item_id"))

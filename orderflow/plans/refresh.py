@@ -88,6 +88,12 @@ class LakeStore:
         """Whether batch ``batch_id`` was landed completely."""
         return _exists(self.spark, os.path.join(self.file_path(batch_id, ORDERS_TABLE), "_SUCCESS"))
 
+    def has_records(self, batch_id: int, table: str) -> bool:
+        """Whether a landed file is longer than its header."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.file_path(batch_id, table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getContentSummary(path).getLength() > len(HEADER) + 1
+
     def batch_lines(self, batch_id: int) -> DataFrame:
         """The lines of one landed batch."""
         return self._read(self.files().get(batch_id, []))
@@ -329,7 +335,7 @@ class Warehouse:
         The lines are parsed once, into typed rows that all outputs read.
         Invalid records go to ``quarantine`` (per batch) when a folder is given.
         """
-        records = stored(parsed_rows(lake_lines, tables), "parsed-lake")
+        records = parsed_rows(lake_lines, tables).persist()
         valid = records.where(F.col("problem").isNull())
         for table, name, schema in ((ORDERS_TABLE, self.orders_table, schemas.WAREHOUSE_ORDERS),
                                     (COMPLETIONS_TABLE, self.completions_table, schemas.WAREHOUSE_COMPLETIONS)):
@@ -338,6 +344,7 @@ class Warehouse:
         if quarantine:
             target = quarantine if batch_id is None else os.path.join(quarantine, f"batch_id={int(batch_id)}")
             lk.lake_rejects(records).hint("rebalance").write.mode("overwrite").parquet(target)
+        records.unpersist()
 
     def finish(self, store: LakeStore) -> None:
         """Write the store's last batch if the tables don't hold it yet."""
@@ -383,14 +390,9 @@ def refresh_cycle(orders: DataFrame, completions: DataFrame, existing_lines: Dat
     done_lines = _file_lines(new_done, done_empty, export_completion_envelope, emitted_at_ms, batch,
                              COMPLETIONS_TABLE)
     store.write_batch(batch, order_lines, done_lines)
-    landed = store.batch_lines(batch)
-    warehouse.rebuild(landed, batch_id=batch)
-    if orders_empty is None:
-        counts = {r["file_name"]: r["n"]
-                  for r in landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        orders_empty = counts.get(f"{batch}_{ORDERS_TABLE}.csv", 1) <= 1
-        done_empty = counts.get(f"{batch}_{COMPLETIONS_TABLE}.csv", 1) <= 1
-    return {"batch_id": batch, "orders_landed": not orders_empty, "completions_landed": not done_empty}
+    warehouse.rebuild(store.batch_lines(batch), batch_id=batch)
+    return {"batch_id": batch, "orders_landed": store.has_records(batch, ORDERS_TABLE),
+            "completions_landed": store.has_records(batch, COMPLETIONS_TABLE)}
 
 
 def _file_lines(rows: DataFrame, empty: bool | None, export, emitted_at_ms: int, batch: int, table: str):

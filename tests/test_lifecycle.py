@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -162,11 +163,15 @@ def test_batch_stopped_between_its_files_is_taken_again(spark, scratch, monkeypa
 
 
 def test_warehouse_keeps_managed_tables_of_its_name(spark, scratch):
-    spark.range(3).write.mode("overwrite").saveAsTable("kept_managed")
-    wh = rf.Warehouse(spark, scratch, orders_table="kept_managed", completions_table="unused")
-    with pytest.raises(ValueError):
-        wh.rebuild(spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES))
-    assert spark.table("kept_managed").count() == 3
+    name = f"managed_{uuid.uuid4().hex}"
+    spark.range(3).write.saveAsTable(name)
+    try:
+        wh = rf.Warehouse(spark, scratch, orders_table=name, completions_table="unused")
+        with pytest.raises(ValueError):
+            wh.rebuild(spark.createDataFrame([("1_orders.csv", 1, HEADER)], schemas.LAKE_LINES))
+        assert spark.table(name).count() == 3
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def test_catalog_rerun_with_more_names(spark, scratch):
