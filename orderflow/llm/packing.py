@@ -24,7 +24,7 @@ SEQUENCE_LENGTH = 2048
 #: Pieces packed by one task.
 GROUP_PIECES = 50_000
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 650_000
 #: New words of letters only that are looked up as one text.
 LINE_WORDS = 100
 #: A round of exchange must save at least this share of its sequences, or it is the last.
