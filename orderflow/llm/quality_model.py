@@ -4,7 +4,8 @@ Simple labellers look at every document and vote good, bad or nothing. Expectati
 maximisation over the counts of all vote patterns estimates how often each labeller is right,
 and gives each pattern a probability. These probabilities are the targets of a linear scorer
 over hashed features, which then judges all documents. Poor text and abusive text are two
-targets with labellers of their own.
+targets with labellers of their own. Known cases of abuse can take the place of its labellers'
+guesses in training.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import annotate, free_name
-from orderflow.llm.words import Words, find_words, mix, ngram_hashes, text_bounds
+from orderflow.llm.words import Words, find_words, mix, ngram_hashes, stem_hashes, text_bounds
 
-#: Documents that the linear scorer is trained on, chosen by a hash of the text.
+#: Documents that the linear scorer is trained on, chosen by a hash of the text, and labelled ones that it also may use.
 TRAINING_ROWS = 8192
-#: Features of the scorer: the hashed words and word shapes that the most training documents have.
-FEATURES = 2048
+#: The scorer hashes all features into 2^18 weights.
+SLOT_BITS = 18
+#: Words are features by their first bytes, which inflected forms share.
+STEM_BYTES = 6
 #: Insults, in groups that vote separately.
 INSULTS = (("idiot", "moron", "stupid", "clown"), ("loser", "pathetic", "worthless"), ("scum", "trash", "disgusting"))
 
@@ -69,6 +72,7 @@ def _repeated_runs(words: Words, n: int) -> np.ndarray:
     runs = mix(ngram_hashes(words.hash, n) + words.text[:max(0, len(words.text) - n + 1)].astype(np.uint64))
     repeated = np.ones(len(runs), dtype=bool)
     repeated[np.unique(runs, return_index=True)[1]] = False
+    repeated &= words.text[:len(runs)] == words.text[len(words.text) - len(runs):]  # runs end with their text
     return np.append(repeated, np.zeros(len(words.text) - len(runs), dtype=bool))
 
 
@@ -114,26 +118,20 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
 
 
 def features_of(seen: Signals, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features of `size` texts as (text, feature, value), each pair once.
+    """Features of `size` texts as (text, slot, value); a pair that occurs again adds to its value.
 
-    Words count as present or not; word shapes and repeats count with their share.
+    Each word counts with its stem, its shape and whether it repeats, all in shares of the
+    text's words. Stems count in percent, since a few words make a text abusive.
     """
-    count = np.bincount(seen.words.text, minlength=size)
+    count = np.maximum(np.bincount(seen.words.text, minlength=size), 1)
+    stems = np.maximum(np.bincount(seen.plain.text, minlength=size), 1)
     shape = mix(seen.shape.astype(np.uint64) + np.uint64(1 << 32))
-    keys = [(seen.words.text, shape), (seen.words.text[seen.stutter], np.full(seen.stutter.sum(), _STUTTER)),
-            (seen.words.text[seen.loop], np.full(seen.loop.sum(), _LOOP))]
-    text, feature, times = _count_pairs(np.concatenate([t for t, _ in keys]), np.concatenate([f for _, f in keys]))
-    word_text, word, _ = _count_pairs(seen.plain.text, seen.plain.hash)
-    return (np.concatenate([text, word_text]), np.concatenate([feature, word]),
-            np.concatenate([times / np.maximum(count[text], 1), np.ones(len(word))]))
-
-
-def _count_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs and how often each occurs."""
-    order = np.lexsort((feature, text))
-    text, feature = text[order], feature[order]
-    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (feature[1:] != feature[:-1]))[:len(text)])
-    return text[first], feature[first], np.diff(np.append(first, len(text)))
+    keys = [(seen.words.text, shape, 1 / count), (seen.words.text[seen.stutter], np.full(seen.stutter.sum(), _STUTTER), 1 / count),
+            (seen.words.text[seen.loop], np.full(seen.loop.sum(), _LOOP), 1 / count),
+            (seen.plain.text, stem_hashes(seen.plain, STEM_BYTES), 100 / stems)]
+    return (np.concatenate([text for text, _, _ in keys]),
+            np.concatenate([mix(feature) >> np.uint64(64 - SLOT_BITS) for _, feature, _ in keys]).astype(np.int64),
+            np.concatenate([value[text] for text, _, value in keys]))
 
 
 class Scorer(NamedTuple):
@@ -142,7 +140,6 @@ class Scorer(NamedTuple):
     Faults that are too rare for the linear model to learn still count through the votes.
     """
 
-    features: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     by_pattern: dict[tuple[int, ...], np.ndarray]
@@ -150,44 +147,79 @@ class Scorer(NamedTuple):
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probabilities of being good, one column per target: the lower one of linear model and votes."""
         seen = signals_of(texts)
-        text, feature, value = features_of(seen, len(texts))
-        at = np.minimum(np.searchsorted(self.features, feature), len(self.features) - 1)
-        known = np.flatnonzero(self.features[at] == feature)
-        sums = [np.bincount(text[known], weights=value[known] * column[at[known]], minlength=len(texts))
-                for column in self.weights.T]
-        learned = 1 / (1 + np.exp(-np.clip(np.stack(sums, axis=1) + self.bias, -50, 50)))
+        text, slot, value = features_of(seen, len(texts))
+        sums = [np.bincount(text, weights=value * column[slot], minlength=len(texts)) for column in self.weights.T]
+        learned = _chance(np.stack(sums, axis=1) + self.bias)
         nothing = np.zeros(learned.shape[1])  # empty texts are not among the patterns
         voted = [self.by_pattern.get(tuple(votes), nothing) for votes in votes_of(seen, len(texts)).tolist()]
         return np.minimum(learned, np.reshape(voted, learned.shape))
 
 
-def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
-                 by_pattern: dict[tuple[int, ...], np.ndarray], steps: int = 150) -> Scorer:
-    """Fit logistic regressions to soft targets with Adam. `rows` holds features and values of each text."""
-    features, documents = np.unique(np.concatenate([f for f, _ in rows]), return_counts=True)
-    features = np.sort(features[np.argsort(-documents, kind="stable")[:FEATURES]])
-    matrix = np.zeros((len(rows), len(features)), dtype=np.float32)
-    for i, (feature, value) in enumerate(rows):
-        at = np.minimum(np.searchsorted(features, feature), len(features) - 1)
-        known = features[at] == feature
-        matrix[i, at[known]] = value[known]
-    targets = targets.astype(np.float32)
-    weights = np.zeros((len(features) + 1, targets.shape[1]), dtype=np.float32)
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+
+
+def train_weights(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, steps: int = 150) -> tuple[np.ndarray, float]:
+    """Fit a logistic regression to soft targets with Adam; returns a weight for each slot and the bias.
+
+    `rows` holds slots and values of each text, at least one. Features are scaled by how much
+    more common they are in one class (log ratio), so rare telling words outweigh common
+    ones. Both classes count the same in total.
+    """
+    slots, at = np.unique(np.concatenate([slot for slot, _ in rows]), return_inverse=True)
+    value = np.concatenate([v for _, v in rows]).astype(np.float64)
+    sizes = np.array([len(slot) for slot, _ in rows])
+    first_of, row_of = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(rows)), sizes)
+    share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
+    total = lambda kind: np.bincount(at, weights=np.minimum(value, 1) * kind[row_of], minlength=len(slots))
+    ratio = np.log((total(target) + share) / share) - np.log((total(1 - target) + 1 - share) / (1 - share))
+    value *= ratio[at]
+    balance = 0.5 * (target / share + (1 - target) / (1 - share))
+    weights = np.append(np.full(len(slots), 0.1), 0.0)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        off = 1 / (1 + np.exp(-np.clip(matrix @ weights[:-1] + weights[-1], -50, 50))) - targets
-        slope = np.vstack([matrix.T @ off, off.sum(axis=0)]) / len(rows) + 1e-4 * weights
+        off = balance * (_chance(np.add.reduceat(value * weights[at], first_of) + weights[-1]) - target)
+        slope = np.append(np.bincount(at, weights=value * off[row_of], minlength=len(slots)), off.sum()) / len(rows) + 1e-4 * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-        weights -= 0.1 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return Scorer(features, weights[:-1], weights[-1], by_pattern)
+        pace = 0.1 * (1 - (step - 1) / steps)
+        weights -= pace * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+    result = np.zeros(1 << SLOT_BITS)
+    result[slots] = ratio * weights[:-1]
+    return result, weights[-1]
+
 
+def _described(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Votes and features of every distinct text, with the kept columns of one of its rows."""
+    kind = pa.struct([("votes", pa.list_(pa.int64())), ("slots", pa.binary()), ("values", pa.binary())])
 
-def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int = TRAINING_ROWS) -> Scorer | None:
+    def describe(texts: list[bytes]) -> pa.Array:
+        seen = signals_of(texts)
+        text, slot, value = features_of(seen, len(texts))
+        pair, at = np.unique((text << SLOT_BITS) + slot, return_inverse=True)
+        bounds = text_bounds(pair >> SLOT_BITS, len(texts))
+        slots, values = (pair & ((1 << SLOT_BITS) - 1)).astype(np.int32), np.bincount(at, weights=value).astype(np.float32)
+        return pa.array([{"votes": v, "slots": slots[a:b].tobytes(), "values": values[a:b].tobytes()}
+                         for v, a, b in zip(votes_of(seen, len(texts)).tolist(), bounds, bounds[1:])], type=kind)
+
+    rows = annotate(docs.withColumn("key", F.xxhash64("text")), "text", "row",
+                    ("struct<votes: array<bigint>, slots: binary, values: binary>", kind), describe, keep=["key", *keep])
+    return rows.where(F.length("row.slots") > 0).dropDuplicates(["key"]).select(*keep, "row.*")
+
+
+def _features(rows: list) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.frombuffer(r["slots"], np.int32), np.frombuffer(r["values"], np.float32)) for r in rows]
+
+
+def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int = TRAINING_ROWS,
+                      labelled: DataFrame | None = None) -> Scorer | None:
     """Learn from all documents' votes and about `training_rows` documents' features.
 
-    Returns None for a table without any text.
+    `labelled` holds known cases as `text` and `toxic` (0 or 1), of which at most
+    `training_rows` are used. If it has both kinds, civility is learned from it, so abuse in
+    words or languages that no labeller knows is found too. Returns None for a table
+    without any text.
     """
-    source = docs.select(F.col(text).alias("text")).where(F.length("text") > 0)
+    source = docs.select(F.col(f"`{text}`").alias("text")).where(F.length("text") > 0)
     voted = annotate(source, "text", "votes", ("array<bigint>", pa.list_(pa.int64())),
                      lambda texts: pa.array(votes_of(signals_of(texts), len(texts)).tolist(), pa.list_(pa.int64())), keep=[])
     patterns = voted.groupBy("votes").count().collect()  # at most 3^6 * 2^3 patterns
@@ -202,36 +234,39 @@ def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int
     labels[:, 1] = np.where((insults == BAD).any(axis=1), np.minimum(labels[:, 1], first_guess(insults)), labels[:, 1])
     by_pattern = {tuple(v): label for v, label in zip(votes.tolist(), labels)}
 
-    def describe(texts: list[bytes]) -> pa.Array:
-        seen = signals_of(texts)
-        text_of, feature, value = features_of(seen, len(texts))
-        order = np.argsort(text_of, kind="stable")
-        at = text_bounds(text_of[order], len(texts))
-        feature, value = feature[order], value[order].astype(np.float32)
-        return pa.array([{"votes": v, "features": feature[a:b].tobytes(), "values": value[a:b].tobytes()}
-                         for v, a, b in zip(votes_of(seen, len(texts)).tolist(), at, at[1:])], type=kind)
-
-    kind = pa.struct([("votes", pa.list_(pa.int64())), ("features", pa.binary()), ("values", pa.binary())])
     share = min(1.0, training_rows / counts.sum())
     sample = source.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(round(share * (1 << 30))))
-    rows = annotate(sample, "text", "row", ("struct<votes: array<bigint>, features: binary, values: binary>", kind),
-                    describe, keep=[]).select("row.*").collect()
-    rows = [r for r in rows if r["features"]]
+    rows = _described(sample, []).limit(2 * training_rows).collect()
     if not rows:
         return None
-    return train_scorer([(np.frombuffer(r["features"], np.uint64), np.frombuffer(r["values"], np.float32)) for r in rows],
-                        np.array([by_pattern[tuple(r["votes"])] for r in rows]), by_pattern)
+    features, targets = _features(rows), np.array([by_pattern[tuple(r["votes"])] for r in rows])
+    models = [train_weights(features, targets[:, 0])]
+    known = [] if labelled is None else _described(
+        labelled.select("text", "toxic").where("length(text) > 0 and toxic in (0, 1)"), ["toxic"]).limit(training_rows).collect()
+    if len({r["toxic"] for r in known}) == 2:
+        models.append(train_weights(_features(known), np.array([1.0 - r["toxic"] for r in known])))
+    else:
+        models.append(train_weights(features, targets[:, 1]))
+    return Scorer(np.stack([w for w, _ in models], axis=1), np.array([bias for _, bias in models]), by_pattern)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """`text` and `toxic` of the documents behind up to `rows` labels, chosen by a hash of `doc_id`."""
+    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def score_quality(docs: DataFrame, *, text: str = "text", training_rows: int = TRAINING_ROWS, into: str = "quality",
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """Add a struct column: `score` and `civility` from 0 to 1, and `accepted` if both are 0.5 or more.
 
     Null texts and texts without words score 0 and are rejected. Equal texts score alike. The
     model is trained on the given documents, so a table too small to show contrasts follows
-    the first assumptions about the labellers.
+    the first assumptions about the labellers. `labelled` may add known cases of abuse, see
+    `fit_quality_model`.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality_model(docs, text=text, training_rows=training_rows))
+    model = docs.sparkSession.sparkContext.broadcast(
+        fit_quality_model(docs, text=text, training_rows=training_rows, labelled=labelled))
     kind = pa.struct([("score", pa.float64()), ("civility", pa.float64()), ("accepted", pa.bool_())])
 
     def judge(texts: list[bytes]) -> pa.Array:
@@ -242,13 +277,14 @@ def score_quality(docs: DataFrame, *, text: str = "text", training_rows: int = T
     return annotate(docs, text, into, ("struct<score: double, civility: double, accepted: boolean>", kind), judge, keep)
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The documents that the quality model accepts, with their columns as they are."""
     verdict = free_name(docs, "quality")
-    return score_quality(docs, into=verdict).where(F.col(verdict)["accepted"]).drop(verdict)
+    return score_quality(docs, into=verdict, labelled=labelled).where(F.col(verdict)["accepted"]).drop(verdict)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and civility of every document, and whether a training corpus should keep it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return score_quality(docs, keep=["doc_id"]).select("doc_id", "quality.*")
+    labelled = labelled_texts(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return score_quality(docs, keep=["doc_id"], labelled=labelled).select("doc_id", "quality.*")

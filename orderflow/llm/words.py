@@ -86,6 +86,12 @@ def _hash_ranges(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return hashes
 
 
+def stem_hashes(words: Words, size: int) -> np.ndarray:
+    """Hash the first `size` bytes of each word, so that inflected forms of long words agree."""
+    codes = np.frombuffer(words.data + bytes(8), dtype=np.uint8)
+    return _hash_ranges(codes, words.start, np.minimum(words.end, words.start + size))
+
+
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash every run of n consecutive values; the result is n - 1 shorter."""
     count = len(hashes) - n + 1

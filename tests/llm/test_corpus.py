@@ -3,12 +3,14 @@
 import io
 import os
 import random
+import re
 import sys
 import zipfile
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 sys.path.insert(0, os.path.dirname(__file__))
@@ -49,6 +51,7 @@ def folder(docs, spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     docs.write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame(ITEMS, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(4, 1, 0), (12, 0, None)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
 
 
@@ -74,6 +77,25 @@ def test_weak_parts_alone_are_not_reported(spark):
     assert [r.secrets for r in secrets.find_secrets(docs).collect()] == [[], []]
 
 
+def test_secrets_in_texts_with_many(spark):
+    # Made up for the test: more finds in one text than a block holds, some of them overlapping or far from any partner.
+    part = lambda: random.choice(["é" * random.randrange(900), "0af3" * 6, "token=0af3" + "9c" * 12, "account=maria99", "aB3/" * 10,
+                                  "https://example.org", "AKIA" + "Q7" * 9])
+    texts = [" ".join(part() for _ in range(n)) for n in (3, 20, 300, 3000)]
+    for text, found in spark.createDataFrame([(t,) for t in texts], "text string").transform(secrets.find_secrets).collect():
+        everything = [(m.start(), rank, m.end()) for rank, pattern in enumerate(
+            (secrets.ASSIGNMENT.replace("((?i:password|passwd|secret|token|api_?key))", "(token)"), secrets.ACCESS_ID, secrets.HEX,
+             secrets.CLIENT, secrets.OPAQUE, secrets.ENDPOINT)) for m in re.finditer(pattern, text)]
+        near = lambda s, ranks: any(o[1] in ranks and o[0] <= s[2] + secrets.SCOPE and s[0] <= o[2] + secrets.SCOPE for o in everything)
+        want = [s for s in everything if s[1] < 3 or (s[1] == 4 or near(s, (0, 2, 4))) and (s[1] == 3 or near(s, (1, 3)))]
+        assert [(s.start, s.rank, s.end) for s in found] == sorted(want)
+        clean, at = "", 0
+        for start, _, end in sorted(want):
+            clean += text[at:start] + "[secret]" if start >= at else ""
+            at = max(at, end)
+        assert secrets.redact_secrets(spark.createDataFrame([(text,)], "text string")).first().text == clean + text[at:]
+
+
 def test_decontamination(spark, docs, folder, monkeypatch):
     want = expected(docs, lambda text: plain.contamination(text, ITEMS))
     assert rows(decontamination.benchmark_hits(spark, folder)) == want
@@ -185,8 +207,8 @@ def test_quality_model(spark, folder):
 
 
 def test_rare_insults_are_rejected(spark):
-    # Made up for the test: one abusive text among many with more common words than the model has features.
-    common = [f"c{i}" for i in range(quality_model.FEATURES + 500)]
+    # Made up for the test: one abusive text among many others.
+    common = [f"c{i}" for i in range(2500)]
     texts = [" ".join(random.sample(common, 600)) for _ in range(400)]
     texts += [" ".join(random.sample(common, 60)) + " you moron"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -194,6 +216,22 @@ def test_rare_insults_are_rejected(spark):
     assert accepted == set(range(400))
 
 
+def test_abuse_is_learned_from_labels(spark):
+    # Made up for the test: abusive words that no labeller knows, in several forms.
+    abusive = lambda: " ".join(random.sample(VOCABULARY, 60) + [f"blorgak{random.choice('aeiou')}{i}" for i in range(4)])
+    texts = [abusive() if i % 5 == 0 else prose(60 + i % 7) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    found = quality_model.keep_good_documents(docs, quality_model.labelled_texts(docs, labels)).where("doc_id >= 200")
+    assert {r.doc_id for r in found.collect()} == {i for i in range(200, 400) if i % 5}
+
+
+def test_equal_texts_score_alike(spark):
+    text = "one two three four one two"
+    scores = quality_model.score_quality(spark.createDataFrame([(text,), ("one two three",), (text,), ("three four one two",)] * 3, "text string"))
+    assert scores.where(F.col("text") == text).select("quality").distinct().count() == 1
+
+
 def test_archives(spark, tmp_path):
     shared = "é" * 700
     pages = spark.createDataFrame([(1, "u", shared), (2, None, shared), (3, "u", "small"), (4, "u", "small"), (5, "u", None),
