@@ -15,13 +15,13 @@ from orderflow.llm.decontamination import find_contamination
 from orderflow.llm.frames import free_name, materialize
 from orderflow.llm.near_duplicates import drop_near_duplicates
 from orderflow.llm.packing import pack_texts
-from orderflow.llm.quality_model import keep_good_documents
+from orderflow.llm.quality_model import keep_good_documents, labelled_texts
 from orderflow.llm.secrets import redact_secrets
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
-    return keep_good_documents(docs)
+    """Drop documents that the quality model rejects; the labels beside the documents teach it abuse."""
+    return keep_good_documents(docs, labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
