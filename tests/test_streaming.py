@@ -91,6 +91,17 @@ def test_count_triggered_panes(spark, scratch):
     assert panes == [("7", 1, 4, False), ("7", 2, 1, True)]
 
 
+def test_events_in_the_trigger_that_closes_their_window_join_its_final_pane(spark, scratch):
+    src = os.path.join(scratch, "src")
+    batches = [[_ev(0, 1)], [_ev(1, 100, "9")], [_ev(2, 2), _ev(3, 3, "8")], [_ev(4, 101, "9")]]
+    _write_batches(spark, src, batches, schemas.PAIR_EVENTS)
+    sink = os.path.join(scratch, "out")
+    sp.start_count_triggered_panes(_pair_stream(spark, src), sink, os.path.join(scratch, "ck"),
+                                   {"availableNow": True}, n=3).awaitTermination()
+    panes = sorted((r.key, r.pane, r.events, r.final) for r in spark.read.parquet(sink).collect())
+    assert panes == [("7", 1, 2, True), ("8", 1, 1, True)]
+
+
 def test_global_latest_map(spark, scratch):
     src = os.path.join(scratch, "src")
     _write_batches(spark, src, [[_ev(0, 1, "7"), _ev(1, 2, "k7")], [_ev(2, 0, "007"), _ev(3, 0, "-7")]],
