@@ -1,10 +1,13 @@
 """Lake folders of text files: write, read back with line numbers, list, and name lists."""
 
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from orderflow.operators.catalog import build_catalog
 from orderflow.sources.lake_files import (
-    latest_landed_file, read_lake_dir, read_name_lists, read_numbered_lines, write_lake_file,
+    lake_file_name, latest_landed_file, read_lake_dir, read_name_lists, read_numbered_lines, write_lake_file,
 )
 from orderflow.sources.tables import read_table
 
@@ -22,6 +25,15 @@ def test_lake_lines_round_trip(spark, data_root, scratch):
     assert len(latest) == 1 and latest[0].path.endswith(".txt")
 
 
+def test_file_names_are_found_in_one_pass_over_the_path(spark):
+    folder = "x" * 200_000
+    paths = [f"/{folder}/1_orders.csv", f"/{folder}/2_orders.csv/part-0-a.txt", f"/{folder}/file_name=3%20x.csv/part-1"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    start = time.monotonic()
+    assert [r[0] for r in df.select(lake_file_name(F.col("path"))).collect()] == ["1_orders.csv", "2_orders.csv", "3 x.csv"]
+    assert time.monotonic() - start < 10
+
+
 def test_numbering_across_splits(spark, scratch):
     path = os.path.join(scratch, "big.csv")
     with open(path, "w") as f:
