@@ -209,6 +209,17 @@ def test_catch_up_equals_one_refresh_and_resumes(spark, scratch):
     assert batches >= 4
 
 
+def test_catch_up_looks_for_new_rows_once(spark, scratch, monkeypatch):
+    searched = []
+    search = rf._incremental
+    monkeypatch.setattr(rf, "_incremental", lambda source, cursor, *rest: searched.append(cursor) or search(source, cursor, *rest))
+    store = rf.LakeStore(spark, os.path.join(scratch, "lake"))
+    wh = rf.Warehouse(spark, os.path.join(scratch, "w"), orders_table="a3", completions_table="b3")
+    rf.catch_up_refresh(_orders(spark), _completions(spark), None, store, wh, 1)
+    assert len(store.files()) > 2
+    assert sorted(searched) == ["completed_at", "ordered_at"]
+
+
 def test_merge_order_state_incremental_equals_all_at_once(spark):
     o, c = _orders(spark), _completions(spark)
     b1 = rf.batch_file_lines(rf.export_envelope(o.where("order_id <= 3"), 10), 1, "orders").unionByName(
