@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import annotate, materialize
+from orderflow.llm.words import pieces as slices
 
 SEQUENCE_LENGTH = 2048
 #: Pieces packed by one task.
 GROUP_PIECES = 50_000
 #: Distinct words whose ids a worker remembers.
 CACHED_WORDS = 650_000
+#: Text bytes split into words at once. A split text takes about ten times its size.
+SPLIT_BYTES = 256 << 10
 #: New words of letters only that are looked up as one text.
 LINE_WORDS = 100
 #: A round of exchange must save at least this share of its sequences, or it is the last.
@@ -56,7 +59,10 @@ class _WordIds:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text. New words of all texts are looked up together."""
+        """The ids of each text. New words of neighbouring texts are looked up together."""
+        return [ids for part in slices(texts, SPLIT_BYTES) for ids in self._encode(texts[part])]
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         # The names of special tokens keep their case.
         words = [(text if b"<|" in text else text.lower()).split() for text in texts]
         found = set().union(*words)

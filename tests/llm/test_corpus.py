@@ -5,6 +5,7 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 import zipfile
 import zlib
 
@@ -191,6 +192,17 @@ def test_pieces_have_the_ids_of_whole_texts(spark, tmp_path, monkeypatch):
     assert [words.encode([t.encode()])[0] for t in odd * 3] == plain_ids * 3
 
 
+def test_tokenizing_many_texts_takes_little_memory():
+    words = packing._WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [b"river stone paper of the " * 40] * 4000
+    words.encode(texts[:1])
+    tracemalloc.start()
+    ids = words.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * sum(map(len, texts)) and len(ids) == len(texts)
+
+
 def test_groups_exchange_pieces(spark):
     lengths = [random.randrange(300, 1400) for _ in range(3000)]
     pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
