@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.partitioning import parts_for
+
 PRODUCT_VIEW_TOPIC = "productview"
 ORDER_VIEW_TOPIC = "orderview"
 
@@ -46,9 +48,9 @@ def encode_view_value(user_id, item_id) -> Column:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): repeated deliveries count once.
 
-    The partial aggregate removes most repeats before the shuffle.
+    Spark sorts the messages for this, so each task gets a bounded number of them.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.repartition(parts_for(messages), *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
 
 def decoded_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.messages import ORDER_VIEW_TOPIC, PRODUCT_VIEW_TOPIC, decoded_messages
+from orderflow.operators.partitioning import parts_for
 from orderflow.operators.view_metrics import DECODED_VIEWS_SQL
 from orderflow.session import stored
 
@@ -39,18 +40,21 @@ def view_sessions(messages: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) ->
 
     Messages less than ``gap_minutes`` apart belong to one visit.  Those of one
     slot of that length always do, so a user's messages are first summed per
-    slot, before any shuffle.  Only the slots are then put in order per user,
-    and their number depends on the time span, not on how busy the user is.
+    slot.  Only the slots are then put in order per user, and their number
+    depends on the time span, not on how busy the user is.  Each task gets a
+    bounded number of messages or slots.
     """
     gap = gap_minutes * 60_000_000
+    parts = parts_for(messages)
     slots = (decoded_messages(messages)
-             .groupBy("user_id", F.floor(F.unix_micros("timestamp") / gap).alias("slot"))
+             .withColumn("slot", F.floor(F.unix_micros("timestamp") / gap)).repartition(parts, "user_id", "slot")
+             .groupBy("user_id", "slot")
              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
                   F.count_if(F.col("topic") == PRODUCT_VIEW_TOPIC).alias("product_views"),
                   F.count_if(F.col("topic") == ORDER_VIEW_TOPIC).alias("order_views")))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    visits = slots.withColumn("starts", F.when(pause < gap, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(in_order))
+    visits = slots.repartition(parts, "user_id").withColumn("starts", F.when(pause < gap, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(in_order))
     return (visits.groupBy("user_id", "visit")
             .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
                  F.sum("product_views").alias("product_views"), F.sum("order_views").alias("order_views"))

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from orderflow import schemas
-from orderflow.operators import visits
+from orderflow.operators import partitioning, visits
 
 D = dt.datetime(2026, 3, 1, 23, 50)
 
@@ -38,6 +38,14 @@ def test_visits(spark):
     assert sorted(found) == want and [row[1:] for row in want if row[0] == 2] == [[0, 1799, 1, 1], [3599, 3599, 1, 0], [5399, 5399, 1, 0]]
 
 
+def test_more_messages_get_more_tasks(spark, monkeypatch):
+    messages = _messages(spark, _views(random.Random(1)))
+    want = sorted(visits.view_sessions(messages).collect())
+    monkeypatch.setattr(partitioning, "ROWS_PER_PART", 200)
+    found = visits.view_sessions(messages)
+    assert found.rdd.getNumPartitions() >= messages.count() / 200 > 8 and sorted(found.collect()) == want
+
+
 def test_views_before_orders(spark):
     rng = random.Random(2)
     views = _views(rng) + [("productview", 1, 7, at) for at in range(0, 40000, 13)]
