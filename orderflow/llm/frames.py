@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.llm.words import pieces, utf8
+from orderflow.llm.words import PIECE_BYTES, cut, utf8
 from orderflow.session import work_dir
 
 
@@ -32,11 +33,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def annotate(df: DataFrame, text: str, into: str, kind: tuple[str, pa.DataType],
-             function: Callable[[list[bytes]], pa.Array], keep: list[str] | None = None) -> DataFrame:
+             function: Callable[[list[bytes]], pa.Array], keep: list[str] | None = None,
+             piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Add column `into`, computed by `function` from the UTF-8 bytes of whole texts (null: empty).
 
     `kind` is the column's type for Spark (DDL) and for Arrow. `keep` names the input
-    columns to return, all by default; an input column called `into` is replaced.
+    columns to return, all by default; an input column called `into` is replaced. `function`
+    gets about `piece_bytes` of text at a time, or one longer text.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() != into.lower()]
     source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("\0text"))
@@ -45,10 +48,11 @@ def annotate(df: DataFrame, text: str, into: str, kind: tuple[str, pa.DataType],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column(len(kept)))
-            for piece in pieces(texts):
+            # Only the texts of one piece are copied out of the batch, which may be large.
+            sizes = pc.fill_null(pc.binary_length(batch.column(len(kept))), 0).to_pylist()
+            for piece in cut(sizes, piece_bytes):
                 part = batch.slice(piece.start, piece.stop - piece.start)
-                result = function(texts[piece]).cast(arrow_type)
+                result = function(utf8(part.column(len(kept)))).cast(arrow_type)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], result], names=[*kept, into])
 
     return source.mapInArrow(run, schema)

@@ -22,6 +22,8 @@ from orderflow.llm.words import Words, find_words, mix, ngram_hashes, stem_hashe
 
 #: Documents that the linear scorer is trained on, chosen by a hash of the text, and labelled ones that it also may use.
 TRAINING_ROWS = 8192
+#: Text bytes judged at once. Their words and features take many times as much memory.
+JUDGED_BYTES = 1 << 20
 #: The scorer hashes all features into 2^18 weights.
 SLOT_BITS = 18
 #: Words are features by their first bytes, which inflected forms share.
@@ -202,7 +204,8 @@ def _described(docs: DataFrame, keep: list[str]) -> DataFrame:
                          for v, a, b in zip(votes_of(seen, len(texts)).tolist(), bounds, bounds[1:])], type=kind)
 
     rows = annotate(docs.withColumn("key", F.xxhash64("text")), "text", "row",
-                    ("struct<votes: array<bigint>, slots: binary, values: binary>", kind), describe, keep=["key", *keep])
+                    ("struct<votes: array<bigint>, slots: binary, values: binary>", kind), describe,
+                    keep=["key", *keep], piece_bytes=JUDGED_BYTES)
     return rows.where(F.length("row.slots") > 0).dropDuplicates(["key"]).select(*keep, "row.*")
 
 
@@ -221,7 +224,8 @@ def fit_quality_model(docs: DataFrame, *, text: str = "text", training_rows: int
     """
     source = docs.select(F.col(f"`{text}`").alias("text")).where(F.length("text") > 0)
     voted = annotate(source, "text", "votes", ("array<bigint>", pa.list_(pa.int64())),
-                     lambda texts: pa.array(votes_of(signals_of(texts), len(texts)).tolist(), pa.list_(pa.int64())), keep=[])
+                     lambda texts: pa.array(votes_of(signals_of(texts), len(texts)).tolist(), pa.list_(pa.int64())), keep=[],
+                     piece_bytes=JUDGED_BYTES)
     patterns = voted.groupBy("votes").count().collect()  # at most 3^6 * 2^3 patterns
     if not patterns:
         return None
@@ -274,7 +278,8 @@ def score_quality(docs: DataFrame, *, text: str = "text", training_rows: int = T
         scores[[not t.split() for t in texts]] = 0
         return pa.array([{"score": q, "civility": c, "accepted": min(q, c) >= 0.5} for q, c in scores.tolist()], type=kind)
 
-    return annotate(docs, text, into, ("struct<score: double, civility: double, accepted: boolean>", kind), judge, keep)
+    return annotate(docs, text, into, ("struct<score: double, civility: double, accepted: boolean>", kind), judge, keep,
+                    piece_bytes=JUDGED_BYTES)
 
 
 def keep_good_documents(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:

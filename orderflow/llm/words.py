@@ -7,7 +7,7 @@ stays far below that of a Python loop.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,14 +47,19 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 def pieces(texts: list[bytes], limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a list of texts into slices of about `limit` bytes."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield slice(first, i)
-            first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield slice(first, len(texts))
+    return cut(map(len, texts), limit)
+
+
+def cut(sizes: Iterable[int], limit: int) -> Iterator[slice]:
+    """Cut texts of these sizes into slices of about `limit` bytes."""
+    first, end, total = 0, 0, 0
+    for size in sizes:
+        if total and total + size > limit:
+            yield slice(first, end)
+            first, total = end, 0
+        end, total = end + 1, total + size
+    if first < end:
+        yield slice(first, end)
 
 
 def find_words(texts: list[bytes], word_bytes: bytes = SPACE_SEPARATED, fold_case: bool = False) -> Words:

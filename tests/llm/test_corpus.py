@@ -10,6 +10,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ import plain
 import corpus_pipeline
 from orderflow.llm import (archives, decontamination, licenses, near_duplicates, packing, passages, quality_model, quality_rules,
                            secrets, substring_dedup, suffix_arrays)
+from orderflow.llm.frames import annotate
 
 random.seed(5)
 VOCABULARY = ["river", "stone", "paper", "window", "garden", "yellow", "quiet", "été", "größe", "the", "of", "and"] + \
@@ -275,3 +277,11 @@ def test_empty_tables_and_extra_columns(spark, docs, folder):
         assert stage(spark, docs, folder).columns == docs.columns, name
         assert stage(spark, none, folder).collect() == []
     assert corpus_pipeline.STAGES[-1][1](spark, none, folder).collect() == []
+
+
+def test_texts_are_handled_a_bounded_part_at_a_time(spark):
+    docs = spark.createDataFrame([(i, "word " * 50) for i in range(12)] + [(12, None), (13, "word " * 500)],
+                                 "doc_id long, text string").coalesce(1)
+    bytes_at_once = lambda texts: pa.array([sum(map(len, texts))] * len(texts), pa.int64())
+    found = annotate(docs, "text", "seen", ("long", pa.int64()), bytes_at_once, ["doc_id"], piece_bytes=1000).collect()
+    assert [row.seen for row in found] == [1000] * 12 + [1000, 2500]
