@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.messages import (
-    MESSAGE_KEY, ORDER_VIEW_TOPIC, PRODUCT_VIEW_TOPIC, decode_view_value, value_text,
+    MESSAGE_KEY, ORDER_VIEW_TOPIC, PRODUCT_VIEW_TOPIC, decode_view_value, distinct_messages, value_text,
 )
 
 # The view jobs cut a micro-batch every 10 seconds of processing time.
@@ -84,7 +84,7 @@ def start_product_view_counts(stream: DataFrame, sink: str, checkpoint: str,
     epoch, the number of the micro-batch: two of them can start in one slot.
     """
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.dropDuplicates(MESSAGE_KEY).persist()
+        batch = distinct_messages(batch).persist()
         v = _decoded(batch, PRODUCT_VIEW_TOPIC).where(F.col("_v").isNotNull())
         counts = (v.groupBy(batch_clock(arrival_col).alias("batch_start"),
                             F.col("_v.item_id").alias("product_id"))
@@ -225,7 +225,7 @@ def start_heavy_hitters(stream: DataFrame, state_dir: str, checkpoint: str, trig
     spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        v = (batch.dropDuplicates(MESSAGE_KEY).where(F.col("topic") == PRODUCT_VIEW_TOPIC)
+        v = (distinct_messages(batch).where(F.col("topic") == PRODUCT_VIEW_TOPIC)
                   .withColumn("_v", decode_view_value(F.col("value"))).where(F.col("_v").isNotNull()))
         inc = v.groupBy(F.col("_v.item_id").alias("item")).agg(F.count(F.lit(1)).alias("est")).persist()
         prev_epoch = _latest_epoch(spark, state_dir, before=epoch_id)
