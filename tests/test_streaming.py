@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow import schemas
+from orderflow.operators import partitioning
 from orderflow.sources.messages import read_view_stream, starting_offsets_json
 from orderflow.streaming import pairs as sp
 from orderflow.streaming import views as sv
@@ -249,3 +250,16 @@ def test_order_view_log_through_a_configured_serving_format(spark, scratch):
                             serving={"format": "json", "path": out}).awaitTermination()
     rows = sorted((r["offset"], r["order_id"]) for r in spark.read.json(out).collect())
     assert rows == [(5, 700), (6, 700)]
+
+
+def test_large_micro_batches_get_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PART", 10)
+    src, sink = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows = [_msg("orderview", 0, i, i, "[1, 2]") for i in range(400)]
+    schema = T.StructType(schemas.VIEW_MESSAGES.fields + [T.StructField("arrival", T.TimestampType())])
+    _write_batches(spark, src, [rows + rows[:50]], schema)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    sv.start_order_view_log(stream, sink, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
+    logged = spark.read.parquet(sink)
+    assert logged.count() == 400
+    assert logged.select(F.input_file_name()).distinct().count() > 30
