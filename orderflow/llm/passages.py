@@ -15,14 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import materialize
-from orderflow.llm.words import mix, ngram_hashes, pieces, text_bounds, utf8
+from orderflow.llm.words import PIECE_BYTES, cut, mix, ngram_hashes, text_bounds, utf8
 
-#: Text bytes whose keys are compared by one task, and windows that are looked up at once.
-SHARD_BYTES, LOOKUP_WINDOWS = 64 << 20, 1 << 21
+#: Text bytes whose keys are compared by one task. It holds all of their shared stretches, which can be longer than the text.
+SHARD_BYTES = 16 << 20
+#: Windows that are hashed or looked up at once.
+BLOCK_WINDOWS = 1 << 18
 
 _ID = ["doc", "print"]
 
@@ -45,9 +48,20 @@ class Scheme(NamedTuple):
 
 def _runs(symbols: np.ndarray, text: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, first window and end of each run of windows with one key; runs end with their text."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for begin in range(0, len(symbols) - scheme.length + 1, BLOCK_WINDOWS):
+        block = slice(begin, begin + BLOCK_WINDOWS + scheme.length - 1)
+        keys, first, end = _block_runs(symbols[block], text[block], scheme)
+        found.append((keys, first + begin, end + begin))
+    keys, first, end = (np.concatenate(column) for column in zip(*found))
+    # A run may go on in the next block.
+    new = np.append(True, (keys[1:] != keys[:-1]) | (first[1:] != end[:-1]) | (text[first[1:]] != text[first[:-1]]))
+    start = np.flatnonzero(new[:len(keys)])
+    return keys[start], first[start], end[np.append(start[1:], len(keys))[:len(start)] - 1]
+
+
+def _block_runs(symbols: np.ndarray, text: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = len(symbols) - scheme.length + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     least, width, wanted = ngram_hashes(symbols.astype(np.uint64), scheme.gram), 1, scheme.length - scheme.gram + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -79,7 +93,16 @@ def _batch(rows: list[list], names: list[str]) -> pa.RecordBatch:
 
 
 def _joined(table: pa.Table, **kinds) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind) for name, kind in kinds.items()]
+    return [np.concatenate([np.frombuffer(value.as_buffer(), dtype=kind) for value in table.column(name)])
+            for name, kind in kinds.items()]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches cut into parts of about `PIECE_BYTES` of text, with the texts, which are copied for one part at a time."""
+    for batch in batches:
+        for piece in cut(pc.binary_length(batch.column("text")).to_pylist(), PIECE_BYTES):
+            part = batch.slice(piece.start, piece.stop - piece.start)
+            yield part, utf8(part.column("text"))
 
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
@@ -132,24 +155,22 @@ def _shared_keys(source: DataFrame, scheme: Scheme, shards: int) -> DataFrame:
     names = ["shard", "keys", "docs", "prints"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = utf8(batch.column("text"))
-            docs, prints = (batch.column(name).to_numpy() for name in _ID)
-            for piece in pieces(texts):
-                symbols, text = scheme.symbols(texts[piece])
-                keys, first, _ = _runs(symbols, text, scheme)
-                owner = text[first] if len(first) else first
-                order = np.lexsort((keys, owner))
-                keys, owner = keys[order], owner[order]
-                one = _starts(keys, owner)
-                keys, owner = keys[one], owner[one] + piece.start
-                shard = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-                if len(keys):
-                    rows = []
-                    for i, high, of in _blobs(shard, shards, (keys >> np.uint64(32)).astype(np.uint32), owner.astype(np.int32)):
-                        used, times = np.unique(np.frombuffer(of, np.int32), return_counts=True)
-                        rows.append([i, high, docs[used].tobytes(), prints[used].tobytes(), times.astype(np.uint32).tobytes()])
-                    yield _batch(rows, [*names, "times"])
+        for part, texts in _parts(batches):
+            docs, prints = (part.column(name).to_numpy() for name in _ID)
+            symbols, text = scheme.symbols(texts)
+            keys, first, _ = _runs(symbols, text, scheme)
+            owner = text[first] if len(first) else first
+            order = np.lexsort((keys, owner))
+            keys, owner = keys[order], owner[order]
+            one = _starts(keys, owner)
+            keys, owner = keys[one], owner[one]
+            shard = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
+            if len(keys):
+                rows = []
+                for i, high, of in _blobs(shard, shards, (keys >> np.uint64(32)).astype(np.uint32), owner.astype(np.int32)):
+                    used, times = np.unique(np.frombuffer(of, np.int32), return_counts=True)
+                    rows.append([i, high, docs[used].tobytes(), prints[used].tobytes(), times.astype(np.uint32).tobytes()])
+                yield _batch(rows, [*names, "times"])
 
     def compare(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
@@ -198,7 +219,7 @@ def _covered(stretches: DataFrame, scheme: Scheme, shards: int) -> DataFrame:
             joined = np.concatenate([symbols[s:s + n] for s, n in zip(starts[part], sizes[part])])
             owners = scheme.owners(joined, bounds, docs[part], scheme.length)
             rows = by_kind[kind_at[a]:kind_at[b]]
-            step = max(1, LOOKUP_WINDOWS // int(sizes[part].max()))
+            step = max(1, BLOCK_WINDOWS // int(sizes[part].max()))
             out += [_earlier(r, kind[r] - a, bounds, owners, docs, first, scheme.length)
                     for r in (rows[i:i + step] for i in range(0, len(rows), step))]
         row, begin, end = (np.concatenate(column) for column in zip(*out))
@@ -254,39 +275,35 @@ def remove_repeats(docs: DataFrame, doc: str, text: str, scheme: Scheme,
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, ceil(size / SHARD_BYTES))
     copies = _copies(source)
-    keyed = source.join(_shared_keys(source, scheme, shards).join(copies, _ID, "left_anti"), _ID, "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("keys")
-            batch = batch.filter(lists.is_valid())
-            texts, wanted = utf8(batch.column("text")), batch.column("keys").to_pylist()
-            docs_, prints = (batch.column(name).to_numpy() for name in _ID)
-            for piece in pieces(texts):
-                symbols, of = scheme.symbols(texts[piece])
-                keys, first, end = _runs(symbols, of, scheme)
-                bounds, owner = text_bounds(of, piece.stop - piece.start), of[first] if len(first) else first
-                run_bounds, short = text_bounds(owner, piece.stop - piece.start), _short(keys, shards)
-                keep = np.zeros(len(keys), dtype=bool)
-                for i, known in enumerate(wanted[piece]):
-                    a, b = run_bounds[i], run_bounds[i + 1]
-                    keep[a:b] = np.isin(short[a:b], np.frombuffer(known, np.uint64))
-                keys, first, owner, sizes = keys[keep], first[keep], owner[keep], end[keep] - first[keep] + scheme.length - 1
-                shard = keys % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                at = np.searchsorted(shard[order], np.arange(shards + 1))
-                rows = []
-                for i in np.flatnonzero(np.diff(at)):
-                    part = order[at[i]:at[i + 1]]
-                    body = b"".join([symbols[s:s + n].tobytes() for s, n in zip(first[part], sizes[part])])
-                    rows.append([int(i), symbols.itemsize, keys[part].tobytes(), docs_[owner[part] + piece.start].tobytes(),
-                                 prints[owner[part] + piece.start].tobytes(), (first[part] - bounds[owner[part]]).tobytes(),
-                                 sizes[part].tobytes(), body])
-                if rows:
-                    yield _batch(rows, ["shard", "width", "keys", "docs", "prints", "first", "sizes", "symbols"])
+    keyed = source.join(_shared_keys(source, scheme, shards).join(copies, _ID, "left_anti"), _ID)
+
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _parts(batches):
+            docs_, prints = (part.column(name).to_numpy() for name in _ID)
+            symbols, of = scheme.symbols(texts)
+            keys, first, end = _runs(symbols, of, scheme)
+            bounds, owner = text_bounds(of, len(texts)), of[first] if len(first) else first
+            run_bounds, short = text_bounds(owner, len(texts)), _short(keys, shards)
+            keep = np.zeros(len(keys), dtype=bool)
+            for i, known in enumerate(part.column("keys")):
+                a, b = run_bounds[i], run_bounds[i + 1]
+                keep[a:b] = np.isin(short[a:b], np.frombuffer(known.as_buffer(), np.uint64))
+            keys, first, owner, sizes = keys[keep], first[keep], owner[keep], end[keep] - first[keep] + scheme.length - 1
+            shard = keys % np.uint64(shards)
+            order = np.argsort(shard, kind="stable")
+            at = np.searchsorted(shard[order], np.arange(shards + 1))
+            rows = []
+            for i in np.flatnonzero(np.diff(at)):
+                some = order[at[i]:at[i + 1]]
+                body = b"".join([symbols[s:s + n].tobytes() for s, n in zip(first[some], sizes[some])])
+                rows.append([int(i), symbols.itemsize, keys[some].tobytes(), docs_[owner[some]].tobytes(),
+                             prints[owner[some]].tobytes(), (first[some] - bounds[owner[some]]).tobytes(),
+                             sizes[some].tobytes(), body])
+            if rows:
+                yield _batch(rows, ["shard", "width", "keys", "docs", "prints", "first", "sizes", "symbols"])
 
     stretches = keyed.select(*_ID, "text", "keys").mapInArrow(
-        cut, "shard bigint, width bigint, keys binary, docs binary, prints binary, first binary, sizes binary, symbols binary")
+        stretch, "shard bigint, width bigint, keys binary, docs binary, prints binary, first binary, sizes binary, symbols binary")
     found = (_covered(stretches, scheme, shards).select(*_ID, F.struct("begin", "end").alias("part"), F.lit(False).alias("copy"))
              .unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
              .groupBy(*_ID).agg(F.collect_list("part").alias("covered"), F.max("copy").alias("copy")))
@@ -294,21 +311,19 @@ def remove_repeats(docs: DataFrame, doc: str, text: str, scheme: Scheme,
     kind = pa.schema([("doc", pa.int64()), *((name, arrow) for name, _, arrow in fields)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ids = utf8(batch.column("text")), batch.column("doc").to_pylist()
-            ranges, copy = batch.column("covered").to_pylist(), batch.column("copy").to_pylist()
-            for piece in pieces(texts):
-                symbols, of = scheme.symbols(texts[piece])
-                bounds, rows = text_bounds(of, piece.stop - piece.start), []
-                for i, (name, value, found) in enumerate(zip(ids[piece], texts[piece], ranges[piece])):
-                    steps = np.zeros(bounds[i + 1] - bounds[i] + 1, dtype=np.int32)
-                    if copy[piece.start + i] and len(steps) > scheme.length:
-                        steps[0] = 1
-                    for part in found or ():
-                        np.add.at(steps, np.frombuffer(part["begin"], np.int64), 1)
-                        np.add.at(steps, np.frombuffer(part["end"], np.int64) + scheme.length - 1, -1)
-                    rows.append({"doc": name, **finish(value, np.cumsum(steps[:-1]) > 0)})
-                yield pa.RecordBatch.from_pylist(rows, schema=kind)
+        for part, texts in _parts(batches):
+            _, of = scheme.symbols(texts)
+            bounds, rows = text_bounds(of, len(texts)), []
+            columns = (part.column(name).to_pylist() for name in ("doc", "covered", "copy"))
+            for i, (value, name, found, copy) in enumerate(zip(texts, *columns)):
+                steps = np.zeros(bounds[i + 1] - bounds[i] + 1, dtype=np.int32)
+                if copy and len(steps) > scheme.length:
+                    steps[0] = 1
+                for run in found or ():
+                    np.add.at(steps, np.frombuffer(run["begin"], np.int64), 1)
+                    np.add.at(steps, np.frombuffer(run["end"], np.int64) + scheme.length - 1, -1)
+                rows.append({"doc": name, **finish(value, np.cumsum(steps[:-1]) > 0)})
+            yield pa.RecordBatch.from_pylist(rows, schema=kind)
 
     return covered.select("doc", "text", "covered", "copy").mapInArrow(
         apply, ", ".join(["doc bigint", *(f"{name} {ddl}" for name, ddl, _ in fields)]))

@@ -19,7 +19,7 @@ from orderflow.llm.passages import Scheme, remove_repeats
 #: Shortest string that is removed, in bytes.
 STRING_BYTES = 50
 #: Bytes of one suffix array.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 
 
 def _smaller_suffixes(text: np.ndarray) -> np.ndarray:

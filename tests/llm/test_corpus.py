@@ -156,6 +156,19 @@ def test_repeated_passages(spark, docs, folder, monkeypatch, shard_bytes):
     assert rows(suffix_arrays.repeated_strings(spark, folder)) == sorted(plain.without_repeats(pairs, split, 50, b""), key=str)
 
 
+def test_keys_of_a_long_text_are_found_block_by_block(monkeypatch):
+    symbols, text = np.random.default_rng(3).integers(0, 3, 2 << 20, dtype=np.uint8), np.repeat([0, 1, 2, 3], 1 << 19)
+    symbols[200_000:400_000] = 0  # one run that goes on in the next block
+    scheme = passages.Scheme(None, 50, 25, None, 0)
+    tracemalloc.start()
+    found = passages._runs(symbols, text, scheme)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(symbols)
+    monkeypatch.setattr(passages, "BLOCK_WINDOWS", len(symbols))
+    assert all(np.array_equal(a, b) for a, b in zip(found, passages._runs(symbols, text, scheme)))
+
+
 @pytest.mark.parametrize("letters", [1, 2, 4])
 def test_suffix_array(letters):
     for size in range(1, 40):
