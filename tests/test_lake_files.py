@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from orderflow.operators.catalog import build_catalog
+from orderflow.plans.refresh import LakeStore
 from orderflow.sources.lake_files import (
     lake_file_name, latest_landed_file, read_lake_dir, read_name_lists, read_numbered_lines, write_lake_file,
 )
@@ -34,6 +35,17 @@ def test_file_names_are_found_in_one_pass_over_the_path(spark):
     assert time.monotonic() - start < 10
 
 
+def test_landed_batches_can_be_read_without_counting_their_lines(spark, scratch):
+    store = LakeStore(spark, os.path.join(scratch, "lake"))
+    orders = spark.createDataFrame([(1, "header"), (2, "b"), (2, "a")], "line_no int, value string")
+    store.write_batch(3, orders, orders.limit(1))
+    numbered, plain = store.batch_lines(3), store.batch_lines(3, numbered=False)
+    assert plain.schema.simpleString() == numbered.schema.simpleString()
+    assert sorted(plain.collect(), key=str) == sorted(numbered.withColumn("line_no", F.lit(None)).collect(), key=str)
+    shuffles = lambda df: "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    assert shuffles(numbered) and not shuffles(plain)
+
+
 def test_numbering_across_splits(spark, scratch):
     path = os.path.join(scratch, "big.csv")
     with open(path, "w") as f:
